@@ -44,7 +44,8 @@ NAMED_SCHEMA = T.ArrayType(
     T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType())])
 )
 
-_EMPTY_STRINGS = F.array().cast(T.ArrayType(T.StringType()))
+def _empty_strings() -> Column:
+    return F.array().cast(T.ArrayType(T.StringType()))
 
 
 def _col(c: Column | str) -> Column:
@@ -77,7 +78,7 @@ def leading_strings(values: Column | str, n: int) -> Column:
     A null list gives an empty array, never null.
     """
     kept = F.filter(_col(values), lambda x: x.isNotNull() & (x != F.lit("")))
-    return F.coalesce(F.slice(kept, 1, n), _EMPTY_STRINGS)
+    return F.coalesce(F.slice(kept, 1, n), _empty_strings())
 
 
 def leading_names(entries: Column | str, n: int) -> Column:

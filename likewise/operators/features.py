@@ -32,7 +32,8 @@ from likewise.functions.nested import (
 )
 from likewise.sources.schemas import FLAT_SCHEMA
 
-_EMPTY = F.array().cast(T.ArrayType(T.StringType()))
+def _empty() -> Column:
+    return F.array().cast(T.ArrayType(T.StringType()))
 
 
 def join_credits(movies: DataFrame, credits: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def credits_tokens(
     name Column to a token Column; the default deletes spaces and lower-cases.
     """
     director = first_director("crew")
-    director_list = F.when(director.isNull(), _EMPTY).otherwise(F.array(director))
+    director_list = F.when(director.isNull(), _empty()).otherwise(F.array(director))
     tokens = F.concat(
         _cleaned(leading_names("keywords", per_field), normalizer),
         _cleaned(leading_names("cast", per_field), normalizer),

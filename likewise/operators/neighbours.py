@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from likewise.operators.features import postings
 from likewise.operators.pairs import both_directions, sparse_pairs
 
-_BY_SCORE = [F.col("score").desc(), F.col("item_id").asc()]
+def _by_score():
+    return [F.col("score").desc(), F.col("item_id").asc()]
 
 
 def _one(df: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def _one(df: DataFrame) -> DataFrame:
 
 
 def _ranked(df: DataFrame, k: int, partition: list[str] | None = None) -> DataFrame:
-    w = Window.partitionBy(*partition).orderBy(*_BY_SCORE) if partition else Window.orderBy(*_BY_SCORE)
+    w = Window.partitionBy(*partition).orderBy(*_by_score()) if partition else Window.orderBy(*_by_score())
     return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
@@ -47,14 +48,14 @@ def similar_items(items: DataFrame, seed: DataFrame, k: int = 20) -> DataFrame:
         .join(F.broadcast(seed_post), "token")
         .groupBy("item_id", "title")
         .agg(F.sum(F.col("tf") * F.col("seed_tf")).cast("double").alias("score"))
-        .orderBy(*_BY_SCORE)
+        .orderBy(*_by_score())
         .limit(k)
     )
     # Zero-score fillers exist only when the seed does.
     fillers = _one(cand).join(F.broadcast(_one(seed).select("_one")), "_one", "left_semi")
     fillers = fillers.orderBy("item_id").limit(k).select("item_id", "title", F.lit(0.0).alias("score"))
     best = positives.unionByName(fillers).groupBy("item_id", "title").agg(F.max("score").alias("score"))
-    top = best.orderBy(*_BY_SCORE).limit(k)
+    top = best.orderBy(*_by_score()).limit(k)
     return _ranked(top, k).select("rank", "item_id", "title", "score")
 
 

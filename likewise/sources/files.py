@@ -18,11 +18,14 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# On read, an unquoted empty field comes back as the parser's null marker and a
+# quoted one as the empty value. A marker no cell text contains keeps the two apart.
+_READ_NULL_MARKER = "\u0000null\u0000"
+
 
 def write_json_lines(df: DataFrame, path: str) -> None:
     """One JSON object per line, nulls written as JSON null, replacing ``path``."""
@@ -49,6 +52,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
+        .option("nullValue", _READ_NULL_MARKER)
+        .option("emptyValue", "")
         .option("multiLine", "true")
         .option("enforceSchema", "false")
         .csv(path)
