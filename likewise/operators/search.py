@@ -112,9 +112,12 @@ def page_rows(hits: DataFrame, pages: DataFrame, key: str, page_size: int = PAGE
     hi = lo + page_size  # one look-ahead row decides next_page
     need = pages.join(starts, "pattern").where((F.col("_before") < hi) & (F.col("_before") + F.col("_m") >= lo))
     wb = Window.partitionBy("pattern", "_blk").orderBy(key)
+    in_block = blocked.join(need.select("pattern", "_blk").distinct(), ["pattern", "_blk"], "left_semi").withColumn(
+        "_pos", F.row_number().over(wb)
+    )
     numbered = (
-        blocked.join(need.select("pattern", "_blk", "page", "_before"), ["pattern", "_blk"])
-        .withColumn("_num", F.row_number().over(wb) + F.col("_before"))
+        in_block.join(need.select("pattern", "_blk", "page", "_before"), ["pattern", "_blk"])
+        .withColumn("_num", F.col("_pos") + F.col("_before"))
         .where((F.col("_num") >= lo) & (F.col("_num") <= hi))
     )
     has_next = numbered.where(F.col("_num") == hi).select("pattern", "page").distinct().withColumn("_next", F.lit(True))
@@ -129,7 +132,7 @@ def page_rows(hits: DataFrame, pages: DataFrame, key: str, page_size: int = PAGE
     )
 
 
-def search_requests(cards: DataFrame, requests: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def search_requests(cards: DataFrame, requests: DataFrame, page_size: int = PAGE_SIZE, block: int = 4096) -> DataFrame:
     """Answer every valid search request over card titles.
 
     ``requests`` has ``query_id, query, page``. Columns: ``query_id, row, id,
@@ -142,7 +145,7 @@ def search_requests(cards: DataFrame, requests: DataFrame, page_size: int = PAGE
     texts = cards.select("id", F.col("title").alias("text"))
     hits = match_texts(texts, patterns, "id")
     pages = ok.select("pattern", "page").distinct()
-    rows = page_rows(hits, pages, "id", page_size)
+    rows = page_rows(hits, pages, "id", page_size, block)
     return (
         ok.join(rows, ["pattern", "page"])
         .join(cards, "id")
