@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from likewise.functions.text import is_valid_regex, matches
+from likewise.sources.tables import cut_lineage
 
 PAGE_SIZE = 12
 MAX_BROADCAST_PATTERNS = 100_000
@@ -138,8 +139,11 @@ def search_requests(cards: DataFrame, requests: DataFrame, page_size: int = PAGE
     ``requests`` has ``query_id, query, page``. Columns: ``query_id, row, id,
     title, poster, tagline, next_page, prev_page``.
     """
-    ok = classify_requests(requests).where(F.col("status") == "ok").select(
-        "query_id", F.col("query").alias("pattern"), F.col("page_used").alias("page")
+    # Written once: the size checks below and the final join all reuse it.
+    ok = cut_lineage(
+        classify_requests(requests)
+        .where(F.col("status") == "ok")
+        .select("query_id", F.col("query").alias("pattern"), F.col("page_used").alias("page"))
     )
     patterns = ok.select("pattern").distinct()
     texts = cards.select("id", F.col("title").alias("text"))
