@@ -49,10 +49,10 @@ def classify_requests(requests: DataFrame) -> DataFrame:
 
 def _fold(text: Column) -> Column:
     # Upper of lower maps every character Java's simple folding equates with
-    # an ASCII letter onto that letter; a dotted capital I leaves a combining
-    # dot behind, which is dropped. Extra folds only add candidates, which the
-    # regex check removes.
-    return F.translate(F.upper(F.lower(text)), "̇", "")
+    # an ASCII letter onto that letter, except the dotted capital I, which
+    # comes back as itself (or as I plus a combining dot); both are mapped to
+    # I here. Extra folds only add candidates, which the regex check removes.
+    return F.translate(F.upper(F.lower(text)), "\u0130\u0307", "I")
 
 
 def _trigrams(s: Column) -> Column:
