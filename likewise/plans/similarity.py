@@ -32,8 +32,8 @@ def cosine_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def strong_pairs(spark: SparkSession, base: str, min_score: float = 3) -> DataFrame:
-    """Pairs whose dot product reaches ``min_score``."""
-    return _ids(pairs.sparse_pairs(credit_items(spark, base), min_score=min_score))
+    """Pairs whose dot product reaches ``min_score``, candidates pruned by prefix filtering."""
+    return _ids(pairs.thresholded_pairs(credit_items(spark, base), min_score))
 
 
 def document_pairs(spark: SparkSession, base: str) -> DataFrame:

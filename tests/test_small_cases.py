@@ -85,6 +85,9 @@ def test_sparse_and_dense_pairs(spark):
     dense = {(r.item_id_i, r.item_id_j): r.score for r in pairs.dense_pairs(items, n_blocks=3).collect()}
     assert len(dense) == 14 and (2, 6) not in dense and (6, 2) not in dense
     assert {k for k, v in dense.items() if v == 0} == {(1, 4), (2, 4), (4, 3), (4, 5), (5, 3), (6, 4), (6, 5)}
+    for m in (1, 2, 3, 5, 6):
+        strong = {(r.item_id_i, r.item_id_j): r.score for r in pairs.thresholded_pairs(items, m).collect()}
+        assert strong == {k: v for k, v in sparse.items() if v >= m}
     cos = {(r.item_id_i, r.item_id_j): r.score for r in pairs.sparse_pairs(items, metric="cosine").collect()}
     assert round(cos[(1, 2)], 6) == 0.790569
 
