@@ -1,6 +1,6 @@
 """Nearest neighbours of items: best ``k`` per seed, zero scores filling.
 
-The reference pair table is dense, so a seed with fewer than ``k`` sharing
+A complete pair table stores zero scores too, so a seed with fewer than ``k`` sharing
 neighbours is padded with zero-score items in id order. Padding never builds
 the dense table. Zero-score fillers for *every* seed come from a bounded pool:
 the first ``2k + 1`` distinct titles by smallest item id and, for each of
