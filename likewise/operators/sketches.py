@@ -6,8 +6,9 @@
 * Token document counts use a count-min sketch built with DataFrame
   operations: ``depth`` hash rows of ``width`` counters. Estimates never
   fall below the true count and exceed it by at most ``eps * N`` with
-  probability ``1 - delta``. The sketch has ``depth * width`` rows whatever
-  the data size, so it is broadcast safely.
+  probability ``1 - delta``. The width scales with the mean number of
+  distinct tokens per item (a bag-size bound), not with the number of items,
+  so the sketch is broadcast safely.
 * Sharing pairs are estimated per item: the union of HyperLogLog sketches of
   the item sets of its tokens estimates how many items share a token with it;
   the same union restricted to its own title removes pairs that never form.
@@ -35,7 +36,13 @@ def count_min_doc_counts(items: DataFrame, eps: float = 0.001, delta: float = 0.
 
     ``hot`` flags tokens whose estimate exceeds ``hot_share`` of the items.
     """
-    width = int(math.ceil(math.e / eps))
+    # The sketch's additive error is eps' times the number of postings it
+    # holds; scaling eps' by items / postings keeps it within eps * N items.
+    sizes = items.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.size(F.array_distinct("tokens"))).alias("p")
+    ).first()
+    per_item = (sizes["p"] or 0) / sizes["n"] if sizes["n"] else 1.0
+    width = int(math.ceil(math.e * max(per_item, 1.0) / eps))
     depth = int(math.ceil(math.log(1.0 / delta)))
     rows = F.sequence(F.lit(0), F.lit(depth - 1))
     post = postings(items, "item_id").select("token")

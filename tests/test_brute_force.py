@@ -133,3 +133,19 @@ def test_search_page_and_fields(spark, sf001):
     for pattern, page in [("the", 0), ("the", 1), ("", 2), ("(", 0), ("the", -1), ("^[A-C]", 0)]:
         got = [norm(tuple(r)) for r in serving.title_search(spark, sf001, pattern, page).orderBy("row").collect()]
         assert got == [norm(r) for r in brute.search(cards, pattern, page)], pattern
+
+
+def test_estimates_within_their_bounds(spark, case):
+    base, items = case
+    n = len(items)
+    docs = Counter(t for x in items for t in set(x["tokens"]))
+    est = {r.token: (r.estimate, r.hot) for r in similarity.approx_token_doc_counts(spark, base).collect()}
+    assert set(est) == set(docs)
+    for t, true in docs.items():
+        e, hot = est[t]
+        assert true <= e <= true + 0.001 * n + 1e-9
+        assert hot == (e > 0.01 * n)
+    pairs_true = len(brute.pairs(items))
+    row = similarity.approx_sharing_pair_count(spark, base).first()
+    assert abs(row.estimate - pairs_true) <= 0.05 * pairs_true
+    assert row.dense_pairs == len(brute.pairs(items, dense=True))
