@@ -55,11 +55,28 @@ def _col(c: Column | str) -> Column:
 def parse_json_array(text: Column | str, schema: T.ArrayType) -> Column:
     """Parse JSON text into an array of structs.
 
-    Null, empty, malformed or truncated text gives null; a lone object gives a
+    Null, empty, malformed or truncated text gives null, and so does text with
+    single quotes or with anything after its end; a lone object gives a
     one-element array; missing fields and fields of the wrong type are null.
     Permissive parsing means a bad cell never fails the job.
     """
-    return F.from_json(_col(text), schema, {"mode": "PERMISSIVE"})
+    cell = _col(text)
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    fields = schema.elementType.fields
+    # As a variant, a text field keeps its JSON type, so that numbers don't turn into text.
+    is_text = {f.name: isinstance(f.dataType, T.StringType) for f in fields}
+    loose = T.ArrayType(T.StructType([T.StructField(f.name, T.VariantType() if is_text[f.name] else f.dataType) for f in fields]))
+
+    def strict(entry: Column, name: str) -> Column:
+        value = entry[name]
+        if not is_text[name]:
+            return value.alias(name)
+        return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string")).alias(name)
+
+    entries = F.transform(F.from_json(cell, loose, options), lambda e: F.when(e.isNotNull(), F.struct(*(strict(e, f.name) for f in fields))))
+    # The parser stops at the end of a value; inside an object, what follows makes the object malformed.
+    whole = F.from_json(F.concat(F.lit('{"v":'), cell, F.lit("}")), "v variant", options)["v"]
+    return F.when(whole.isNotNull(), entries)
 
 
 def first_director(crew: Column | str, job: str = "Director") -> Column:

@@ -46,4 +46,4 @@ def edges_bulk_loaded(spark: SparkSession, base: str) -> DataFrame:
     files.truncate(spark, table, EDGES_SCHEMA)
     counts = [files.append(read_table(spark, base, name), table) for name in ("cosine_edges", "edge_refresh")]
     spark.sparkContext.setJobDescription(f"pair table rows after each load: {counts}")
-    return spark.read.schema(EDGES_SCHEMA).parquet(table)
+    return files.read_loaded(spark, table, EDGES_SCHEMA)

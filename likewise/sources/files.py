@@ -78,7 +78,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def append(df: DataFrame, table: str) -> int:
     """Append ``df`` to the Parquet table at ``table`` and return its new row count."""
     df.write.mode("append").parquet(table)
-    return df.sparkSession.read.parquet(table).count()
+    return read_loaded(df.sparkSession, table, df.schema).count()
+
+
+def read_loaded(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """All rows of a Parquet table that batch loads append to and streams add folders to."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(table)
 
 
 def truncate(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:

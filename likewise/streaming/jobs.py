@@ -1,19 +1,16 @@
 """Continuous loading and serving with Structured Streaming.
 
-Exactly-once across stops and restarts comes from two mechanisms:
+Exactly-once across stops and restarts works as follows:
 
-* Pair files are appended through the file sink, whose commit log records
-  which source files each batch consumed; a restarted query resumes from its
-  checkpoint and never appends a file twice.
+* Pair files are loaded in ``foreachBatch`` too: each micro-batch has a folder of
+  its own inside the table, which a replayed batch replaces. Batch loads can append
+  to the same table; :func:`likewise.sources.files.read_loaded` reads both.
 * Requests are answered in ``foreachBatch``. Each micro-batch writes its
   answers to a folder named by its batch id, replacing that folder, so a batch
   that is replayed after a failure rewrites the same output instead of adding
   to it. Retried requests (the same id again) are removed by streaming
-  deduplication on the id. By default every id seen is kept in state, which
-  is exact whatever the arrival order; use a RocksDB state store for large
-  id spaces. With ``lateness`` set, the state is bounded instead by an
-  event-time watermark on ``requested_at``: an id is forgotten once the
-  watermark passes it, and rows older than the watermark are dropped.
+  deduplication on the id. Every id seen is kept in state, which is exact
+  whatever the arrival order; use a RocksDB state store for large id spaces.
 
 Static inputs (cards, the per-seed recommendation index) are computed once
 and written to the shared folder, then read by every micro-batch.
@@ -21,6 +18,7 @@ and written to the shared folder, then read by every micro-batch.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +31,6 @@ from likewise.sources import files
 from likewise.sources.schemas import EDGES_SCHEMA
 
 
-
 def _materialise(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -50,12 +47,15 @@ def load_edge_stream(
     reader = spark.readStream.schema(EDGES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    name = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/stream-{name}-{batch_id}")
+
     return (
         reader.json(source)
-        .writeStream.format("parquet")
-        .option("path", table)
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
@@ -67,15 +67,15 @@ def _answer_each_batch(
     answer: Callable[[DataFrame], DataFrame],
     out: str,
     checkpoint: str,
-    lateness: str | None = None,
 ) -> StreamingQuery:
-    if lateness:
-        deduped = requests.withWatermark("requested_at", lateness).dropDuplicatesWithinWatermark([key])
-    else:
-        deduped = requests.dropDuplicates([key])
+    deduped = requests.dropDuplicates([key])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        answer(batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        batch.persist()  # an answer reads its requests several times
+        try:
+            answer(batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     return (
         deduped.writeStream.foreachBatch(write_batch)
