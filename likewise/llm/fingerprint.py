@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BINS, BITS, WIDTH = 256, 8, 5
+BINS, BITS, WIDTH, PROBES = 256, 8, 5, 8
 SPACES = " \t\n\x0b\f\r"
 
 
@@ -33,24 +33,29 @@ def _shingles(words: Column) -> Column:
 
 
 def _fill(least: Column, bins: Column) -> Column:
-    """A hash for every bin, from the full ones' (``least``, of the bins ``bins``)."""
-    borrowed = lambda b: F.array_min(F.transform(least, lambda h: F.struct(F.xxhash64(b, _bin(h)).alias("o"), h.alias("h"))))["h"]
-    each = F.sequence(F.lit(-BINS // 2), F.lit(BINS // 2 - 1))
-    return F.transform(each, lambda b: F.coalesce(F.get(least, F.nullif(F.array_position(bins, b.cast("bigint")), F.lit(0)).cast("int") - 1), borrowed(b.cast("bigint"))))
+    """A hash for every bin, from the full ones' (``least``, of the bins ``bins``).
+
+    An empty bin tries a few others in its own order; only if none is full, it ranks all full ones.
+    """
+    each = F.sequence(F.lit(-BINS // 2).cast("bigint"), F.lit(BINS // 2 - 1).cast("bigint"))
+    sparse = F.transform(each, lambda b: F.get(least, F.nullif(F.array_position(bins, b), F.lit(0)).cast("int") - 1))
+    ranked = lambda i: F.array_min(F.transform(least, lambda h: F.struct(F.xxhash64(i, _bin(h)).alias("o"), h.alias("h"))))["h"]
+    tried = lambda s, i: [F.get(s, F.pmod(F.xxhash64(i, F.lit(t)), F.lit(BINS)).cast("int")) for t in range(PROBES)]
+    return _let(sparse, lambda s: F.transform(s, lambda h, i: F.coalesce(h, *tried(s, i), ranked(i))))
 
 
 def bins(text: Column) -> Column:
-    """The stored low bits of every bin, as an array; null for texts without words."""
+    """The stored low bits of every bin, as an array of signed bytes; null for texts without words."""
     trimmed = F.btrim(F.lower(text), F.lit(SPACES))
-    hashes = F.array_sort(_shingles(F.split(trimmed, r"[ \t\n\x0B\f\r]+")))
+    hashes = F.sort_array(_shingles(F.split(trimmed, r"[ \t\n\x0B\f\r]+")))
     least = _let(hashes, lambda s: F.filter(s, lambda h, i: (i == 0) | (_bin(h) != _bin(F.get(s, i - 1)))))
     full = _let(least, lambda s: _let(F.transform(s, _bin), lambda own: _fill(s, own)))
-    return F.when(F.length(trimmed) > 0, F.transform(full, lambda h: h.bitwiseAND(F.lit(2**BITS - 1)).cast("int")))
+    return F.when(F.length(trimmed) > 0, F.transform(full, lambda h: (h.bitwiseAND(F.lit(2**BITS - 1)) - 2 ** (BITS - 1)).cast("tinyint")))
 
 
 def packed(bins: Column) -> Column:
     """The bins as text, two hexadecimal digits each; empty for texts without words."""
-    return F.coalesce(F.lower(F.array_join(F.transform(bins, lambda b: F.lpad(F.hex(b), 2, "0")), "")), F.lit(""))
+    return F.coalesce(F.lower(F.array_join(F.transform(bins, lambda b: F.lpad(F.hex(b + F.lit(2 ** (BITS - 1))), 2, "0")), "")), F.lit(""))
 
 
 def likeness(a: Column, b: Column) -> Column:
