@@ -155,7 +155,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     placed = members.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
     unsure = placed.join(mixed, "bucket", "left_semi").select("id", "component").distinct()
-    rest = _confirmed(_rest(sets.join(unsure, "id").select("id", "component", F.size("hashes").alias("n"), "hashes"), percent), sets, percent)
+    # Written once, as finding components reads its links more than once.
+    rest = written(_confirmed(_rest(sets.join(unsure, "id").select("id", "component", F.size("hashes").alias("n"), "hashes"), percent), sets, percent))
     found = components(links.unionByName(rest))
 
     same = classes.join(found, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
