@@ -10,9 +10,8 @@ large group of copies is linked by that.
 What may still be linked, although no centre told, are documents in buckets with more than
 one component. Two such sets of similarity ``t`` must share one of their rarest shingles,
 among the first ``n - ceil(t * n) + 1`` of each. Joining on these finds every remaining
-link, without comparing all members of a bucket with each other. Where the first shingle
-that two sets share stands limits how many they can share in all, which rules out most
-pairs that have only a common passage.
+link, without comparing all members of a bucket with each other. How many of these they
+share limits how many they can share in all, which rules out most pairs that come close.
 """
 
 from __future__ import annotations
@@ -125,13 +124,13 @@ def _rest(sets: DataFrame, percent: int) -> DataFrame:
     by_rarity = Window.partitionBy("id").orderBy("df", "shingle")
     first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     rare = each.join(frequent, "shingle").withColumn("place", F.row_number().over(by_rarity)).where((F.col("place") <= first) & (F.col("df") > 1))
-    rare = written(rare.select("id", "component", "n", "shingle", "place"))
-    a, b = (rare.select("shingle", *(F.col(c).alias(f"{end}_{c}") for c in ("id", "component", "n", "place"))) for end in "ab")
-    # If this is the first shingle that both have, they share no more than what follows it.
-    most = 1 + F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place"))
-    enough = (100 + percent) * most >= percent * (F.col("a_n") + F.col("b_n"))
-    met = a.join(b, "shingle").where((F.col("a_id") < F.col("b_id")) & (F.col("a_component") != F.col("b_component")) & _near_sizes(percent) & enough)
-    return met.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
+    rare = written(rare.select("id", "component", "n", "shingle"))
+    a, b = (rare.select("shingle", *(F.col(c).alias(f"{end}_{c}") for c in ("id", "component", "n"))) for end in "ab")
+    met = a.join(b, "shingle").where((F.col("a_id") < F.col("b_id")) & (F.col("a_component") != F.col("b_component")) & _near_sizes(percent))
+    pairs = met.groupBy(F.col("a_id").alias("a"), F.col("b_id").alias("b"), "a_n", "b_n").agg(F.count("*").alias("shared"))
+    # Other shingles that both have lie behind the rarest ones of at least one of the two.
+    most = F.col("shared") + F.ceil(F.greatest("a_n", "b_n") * percent / 100) - 1
+    return pairs.where((100 + percent) * most >= percent * (F.col("a_n") + F.col("b_n"))).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
