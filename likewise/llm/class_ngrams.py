@@ -1,29 +1,31 @@
 """Scores texts by a class-based bigram model of the corpus.
 
-The most frequent words, and groups of all other words by their last letters, are put
-into classes by exchange: each moves to the class that makes the corpus likeliest, until
-few move. A text's probability is that of its classes, each given the one before, times
-that of each word within its class.
-
-Counts cover the whole corpus. Tasks get the counts of frequent words only; the others
-come by a join, as each adds a term of its own to a text's score.
+Every word of the corpus has a class. The most frequent words, and groups of all other words by
+their last letters, are put into classes by exchange: each moves to the class that makes the
+corpus likeliest, until few move. Then each other word gets the class that is likeliest between
+the classes that stand before and after it. Only words that the corpus lacks keep their group's.
+A text's probability is that of its classes, each given the one before, times that of each word
+within its class.
+
+Counts cover the whole corpus. Tasks get the counts and classes of frequent words only; the
+others come by a join.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from likewise.llm.texts import slices, utf8, written
 
-#: Words that are clustered one by one, groups of others, classes, and words whose counts tasks know.
+#: Words that are clustered by exchange, groups of others, classes, and words that tasks know (with the groups, they fit two bytes).
 WORDS, GROUPS, CLASSES, KNOWN = 1_000, 400, 48, 50_000
 END = b""
 SWEEPS = 8
@@ -34,8 +36,8 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-class Types(dict):
-    """The number of each word that is clustered by itself; others get that of their group."""
+class Codes(dict):
+    """The number of each known word, 0 for the end; others get that of their group."""
 
     def __missing__(self, word: bytes) -> int:
         return len(self) + crc32(word[-2:]) % GROUPS
@@ -83,25 +85,6 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
     return own
 
 
-@dataclass
-class Model:
-    types: Types
-    known: dict[bytes, int]
-    classes: np.ndarray
-    transitions: np.ndarray
-    emissions: np.ndarray
-
-    def measure(self, text: bytes) -> tuple[int, int, float, float, Counter]:
-        """Tokens, known ones, the sum of log10(count + 1) over these, the score so far, and the other words."""
-        found = tokens(text)
-        types = np.array([self.types[w] for w in found])
-        path = self.classes[types]
-        score = self.transitions[np.append(self.classes[self.types[END]], path[:-1]), path].sum() + self.emissions[types].sum()
-        counts = np.array([self.known.get(w, 0) for w in found])
-        logs = np.log10(counts + 1.0)
-        return len(found), int((counts > 0).sum()), float(logs.sum()), float(score + logs[types >= len(self.types)].sum()), Counter(w for w, c in zip(found, counts.tolist(), strict=True) if not c)
-
-
 def _word_counts(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=16 << 20):
@@ -113,44 +96,135 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word string, c bigint").groupBy("word").agg(F.sum("c").alias("c"))
 
 
-def _pair_counts(docs: DataFrame, types: Types) -> np.ndarray:
-    n = len(types) + GROUPS
-    shared = docs.sparkSession.sparkContext.broadcast(dict(types))
+def _coded(docs: DataFrame, codes: Codes) -> DataFrame:
+    """Texts as codes of two bytes, with the words that have only their group's in ``others``, in order."""
+    shared = docs.sparkSession.sparkContext.broadcast(dict(codes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, total = Types(shared.value), np.zeros(n * n, np.int64)
+        own = Codes(shared.value)
         for batch in slices(batches):
-            # Each text follows an end, so texts can be counted in a row.
-            row = np.array([own[END], *(own[w] for text in utf8(batch.column(0)) for w in tokens(text))])
-            total += np.bincount(row[:-1] * n + row[1:], minlength=n * n)
+            coded, others = [], []
+            for text in utf8(batch.column("text")):
+                found = tokens(text)
+                line = np.fromiter(map(own.__getitem__, found), np.uint16, len(found))
+                coded.append(line.tobytes())
+                others.append([found[i].decode() for i in np.flatnonzero(line >= len(own)).tolist()])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(coded, pa.binary()), pa.array(others, pa.list_(pa.string()))], ["row", "doc_id", "held_out", "codes", "others"])
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
+    return written(rows.mapInArrow(run, "row bigint, doc_id bigint, held_out boolean, codes binary, others array<string>"))
+
+
+def _line(batch: pa.RecordBatch) -> np.ndarray:
+    """The codes of all texts in a row, after an end: each text follows one."""
+    return np.frombuffer(b"\0\0" + b"".join(batch.column("codes").to_pylist()), np.uint16)
+
+
+def _pair_counts(coded: DataFrame, first: np.ndarray, second: np.ndarray, n: int, m: int) -> np.ndarray:
+    """How often each of ``n`` numbers is followed by each of ``m``; ``first`` and ``second`` give these to each code."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n * m, np.int64)
+        for batch in slices(batches, "codes"):
+            line = _line(batch)
+            total += np.bincount(first[line[:-1]] * m + second[line[1:]], minlength=n * m)
         pair = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], ["pair", "c"])
 
-    found = docs.select("text").mapInArrow(run, "pair bigint, c bigint").groupBy("pair").agg(F.sum("c").alias("c")).toArrow()
-    pairs = np.zeros(n * n)
+    found = coded.select("codes").mapInArrow(run, "pair bigint, c bigint").groupBy("pair").agg(F.sum("c").alias("c")).toArrow()
+    pairs = np.zeros(n * m)
     pairs[found.column("pair").to_numpy()] = found.column("c").to_numpy()
-    return pairs.reshape(n, n)
+    return pairs.reshape(n, m)
+
 
+def _transitions(table: np.ndarray) -> np.ndarray:
+    """The log10 probability of each class after each other, from how often it follows."""
+    size = table.sum(0) + 1
+    return np.log10((table + 10 * size / size.sum()) / (table.sum(1, keepdims=True) + 10))
 
-def train(docs: DataFrame, counts: DataFrame) -> Model:
-    """Cluster and count; ``counts`` has ``word, c`` for all of ``docs``."""
-    known = {r.word.encode(): r.c for r in counts.orderBy(F.desc("c"), "word").limit(KNOWN).collect()}
-    types = Types({w: i for i, w in enumerate(dict.fromkeys([END, *list(known)[:WORDS]]))})
-    pairs = _pair_counts(docs, types)
-    classes = exchange(pairs)
-    member = np.eye(CLASSES)[classes]
+
+def _whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by word, in batches that have all rows of their words."""
+    rest = None
+    for batch in batches:
+        if len(batch):
+            batch = pa.concat_batches([rest, batch]) if rest else batch
+            cut = pc.index(batch.column("word"), batch.column("word")[-1]).as_py()
+            if cut:
+                yield batch.slice(0, cut)
+            rest = batch.slice(cut)
+    if rest:
+        yield rest
+
+
+def _classes_of_others(coded: DataFrame, known: int, start: np.ndarray, gains: np.ndarray) -> DataFrame:
+    """``word, c, own``: count and likeliest class of each word that tasks don't know.
+
+    ``gains`` has what each class adds for a use between two others, by ``before * CLASSES + after``.
+    """
+
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "codes"):
+            line = _line(batch)
+            at = np.flatnonzero(line >= known)
+            between = start[line[at - 1]] * CLASSES + start[line[at + 1]]
+            yield pa.RecordBatch.from_arrays([batch.column("others").flatten(), pa.array(between, pa.int32())], ["word", "between"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_words(batches):
+            word = batch.column("word").dictionary_encode()
+            first = np.flatnonzero(np.diff(word.indices.to_numpy(), prepend=-1))
+            own = np.add.reduceat(gains[batch.column("between").to_numpy()], first).argmax(1)
+            yield pa.RecordBatch.from_arrays([word.dictionary, pa.array(np.diff(first, append=len(batch))), pa.array(own, pa.int32())], ["word", "c", "own"])
+
+    found = coded.select("codes", "others").mapInArrow(uses, "word string, between int")
+    return written(found.repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word string, c bigint, own int"))
+
+
+def cluster(coded: DataFrame, codes: Codes) -> tuple[np.ndarray, DataFrame]:
+    """A class for each code, that of the end being 0, and ``word, c, own`` for the words without a code of their own."""
+    every = np.arange(len(codes) + GROUPS)
+    often = min(len(codes), WORDS + 1)
+    groups = np.array([*(crc32(w[-2:]) % GROUPS for w in codes), *range(GROUPS)])
+    types, n = np.where(every < often, every, often + groups), often + GROUPS
+    pairs = _pair_counts(coded, types, types, n, n)
+    found = exchange(pairs)
+    found = (found - found[0]) % CLASSES
+    member = np.eye(CLASSES)[found]
     table = member.T @ pairs @ member
-    size = table.sum(0)
-    prior = (size + 1) / (size + 1).sum()
-    transitions = np.log10((table + 10 * prior) / (table.sum(1, keepdims=True) + 10))
-    # Within its class, a type has its share of the tokens; in a group, a word has its own, plus one, and one unseen word has one.
-    group = F.crc32(F.expr("substring(encode(word, 'UTF-8'), -2, 2)")) % GROUPS
-    alone = counts.sparkSession.createDataFrame([(w.decode(),) for w in types], "word string")
-    sizes = {r.g: r.c + r.v + 1 for r in counts.join(F.broadcast(alone), "word", "left_anti").groupBy(group.alias("g")).agg(F.sum("c").alias("c"), F.count("*").alias("v")).collect()}
-    seen = pairs.sum(0) + 1
-    emissions = np.log10(seen / np.bincount(classes, seen, CLASSES)[classes])
-    emissions[len(types) :] -= np.log10([sizes.get(g, 1) for g in range(GROUPS)])
-    return Model(types, known, classes, transitions, emissions)
+    start, follows, size = found[types], _transitions(table), np.log10(table.sum(0) + 1)
+    before = _pair_counts(coded, start, every, CLASSES, len(every))
+    after = _pair_counts(coded, every, start, len(every), CLASSES)
+    likeliest = (before.T @ follows + after @ follows.T - after.sum(1, keepdims=True) * size).argmax(1)
+    gains = (follows[:, None] + follows.T[None] - size).reshape(-1, CLASSES)
+    others = _classes_of_others(coded, len(codes), start, gains)
+    return np.where((every < often) | (every >= len(codes)), start, likeliest), others
+
+
+def _classed(coded: DataFrame, others: DataFrame, classes: np.ndarray, counts: np.ndarray) -> DataFrame:
+    """Texts as codes of their words' classes, with ``n_tokens, n_known`` and ``logs``, the sum of log10(count + 1)."""
+    known = len(classes) - GROUPS
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "codes"):
+            line = _line(batch)[1:]
+            path, c = classes[line].astype(np.uint16), counts[line]
+            # The others of each text stand in a row, and ``at`` counts from its first.
+            found, sizes = batch.column("found").flatten(), pc.fill_null(pc.list_value_length(batch.column("found")), 0).to_numpy()
+            place = np.flatnonzero(line >= known)[np.repeat(np.cumsum(sizes) - sizes, sizes) + found.field("at").to_numpy()]
+            c[place] = pc.fill_null(found.field("c"), 0).to_numpy()
+            own = pc.fill_null(found.field("own"), -1).to_numpy()
+            path[place] = np.where(own < 0, path[place], own)
+            n = pc.binary_length(batch.column("codes")).to_numpy() // 2
+            first = np.cumsum(n) - n
+            values = [n, np.add.reduceat(c > 0, first, dtype=np.int64), np.add.reduceat(np.log10(c + 1.0), first)]
+            coded = [path[i : i + k].tobytes() for i, k in zip(first.tolist(), n.tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *(pa.array(v, t) for v, t in zip(values, (pa.int64(), pa.int64(), pa.float64()), strict=True)), pa.array(coded, pa.binary())], ["doc_id", "held_out", "n_tokens", "n_known", "logs", "codes"])
+
+    named = coded.select("row", F.posexplode("others").alias("at", "word")).join(others, "word", "left")
+    found = named.groupBy("row").agg(F.collect_list(F.struct("at", "own", "c")).alias("found"))
+    rows = coded.join(found, "row", "left").select("doc_id", "held_out", "codes", "found")
+    return written(rows.mapInArrow(run, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, logs double, codes binary"))
 
 
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -161,30 +235,29 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     Rows that repeat an id are added up; other columns are left out.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    seen = docs.where("not held_out")
-    counts = written(_word_counts(seen))
-    n, v = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    model = train(seen, counts)
-    shared = docs.sparkSession.sparkContext.broadcast((dict(model.types), model.known, model.classes, model.transitions, model.emissions))
+    words = written(_word_counts(docs.where("not held_out")))
+    n, v = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
+    known = {r.word.encode(): r.c for r in words.orderBy(F.desc("c"), "word").limit(KNOWN).collect()}
+    codes = Codes({w: i for i, w in enumerate(dict.fromkeys([END, *known]))})
+    counts = np.array([*(known.get(w, 0) for w in codes), *[0] * GROUPS])
+    coded = _coded(docs, codes)
+    classes, others = cluster(coded.where("not held_out"), codes)
+    classed = _classed(coded, others, classes, counts)
+    every = np.arange(CLASSES)
+    follows = _transitions(_pair_counts(classed.where("not held_out"), every, every, CLASSES, CLASSES))
+    # Within its class, a word has its share of the tokens, plus one, and one unseen word has one.
+    size = 1 + np.bincount(classes[: len(codes)], counts[: len(codes)] + 1, CLASSES)
+    for r in others.groupBy("own").agg(F.sum("c").alias("c"), F.count("*").alias("v")).collect():
+        size[r.own] += r.c + r.v
+    follows -= np.log10(size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types, *rest = shared.value
-        own = Model(Types(types), *rest)
-        for batch in slices(batches):
-            rows = []
-            for doc_id, text, out in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist(), strict=True):
-                size, known, logs, total, other = own.measure(text)
-                rows.append((doc_id, f" {doc_id}", 0, out, size, known, logs, total))  # no word has a space
-                rows += [(doc_id, w.decode(), times, out, 0, 0, 0.0, 0.0) for w, times in other.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
-
-    schema = pa.schema([("doc_id", pa.int64()), ("word", pa.string()), ("times", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("logs", pa.float64()), ("score", pa.float64())])
-    parts = docs.mapInArrow(run, "doc_id bigint, word string, times bigint, held_out boolean, n_tokens bigint, n_known bigint, logs double, score double")
-    rare = F.col("times") * F.log10(F.coalesce("c", F.lit(0)) + 1)
-    summed = parts.join(counts, "word", "left").groupBy("doc_id").agg(
-        F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(F.col("c") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("logs") + rare).alias("logs"), F.sum(F.col("score") + rare).alias("score"),
-    )
+        for batch in slices(batches, "codes"):
+            line, n = _line(batch), pc.binary_length(batch.column("codes")).to_numpy() // 2
+            sums = np.add.reduceat(follows[line[:-1], line[1:]], np.cumsum(n) - n)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sums + batch.column("logs").to_numpy())], ["doc_id", "held_out", "n_tokens", "n_known", "logs", "score"])
+
+    scored = classed.select("doc_id", "held_out", "n_tokens", "n_known", "logs", "codes").mapInArrow(run, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, logs double, score double")
+    summed = scored.groupBy("doc_id").agg(F.max("held_out").alias("held_out"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "logs", "score")))
     base = F.col("logs") - F.col("n_tokens") * float(np.log10(n + v + 1))
     return summed.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("bigint").alias("train_tokens"), base.alias("base_score"), "score")

@@ -113,6 +113,18 @@ def test_class_bigrams_beat_single_words_on_held_out_texts(docs_of):
     assert held and sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
 
 
+def test_less_frequent_words_get_classes_by_their_use(docs_of, monkeypatch):
+    monkeypatch.setattr(class_ngrams, "WORDS", 20)
+    monkeypatch.setattr(class_ngrams, "KNOWN", 50)
+    own = random.Random(1)
+    often, seldom = [[f"{x}{i}" for i in range(10)] for x in "ab"], [[f"{x}{i}zz" for i in range(40)] for x in "pq"]
+    line = lambda a, b, n: " ".join(f"{own.choice(often[a])} {own.choice(often[a])} {own.choice(seldom[b])}" for _ in range(n))
+    texts = [*(line(k % 2, k % 2, 60) for k in range(80)), line(0, 0, 40), line(0, 1, 40), line(1, 1, 40), line(1, 0, 40)]
+    docs = docs_of(texts)
+    gain = {r.doc_id - 80: r.score - r.base_score for r in class_ngrams.score(docs, docs.doc_id >= 80).collect()}
+    assert gain[0] > gain[1] + 10 and gain[2] > gain[3] + 10
+
+
 def test_classifiers_tell_held_out_texts_apart(spark, docs_of):
     junk = lambda: " ".join(w.upper() + "!!" for w in prose(50).split())
     texts = [*ODD, *(junk() if i % 4 == 0 else prose(80) for i in range(400))]
