@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likewise.llm import class_ngrams, decontaminate, fingerprint, near_duplicates, quality, subwords, token_ledger, toxicity, url_filter, warc
-from likewise.llm.texts import fold, score_texts
+from likewise.llm.texts import fold, score_texts, written
 from likewise.sources.tables import read_table, shared_folder
 
 FOLDS = 5
@@ -99,13 +99,26 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _word_count(text: Column) -> Column:
+    """Words between white space; null and blank texts have none."""
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), "\\s+"), "")).cast("bigint")
+
+
 def token_totals(spark: SparkSession, base: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, kept up to date by signed changes."""
+    """Documents and tokens by source, language and tokenizer, kept up to date by signed changes.
+
+    The ledger takes the documents in as a corpus that changes: of a quarter, half is there at first and the language
+    isn't known yet; another quarter is withdrawn for a while. The totals are those of all documents as they are.
+    """
     model = subwords.model_path()
     docs = read_table(spark, base, "documents")
-    ledger = token_ledger.Ledger(spark, shared_folder(spark, "token_ledger"))
-    words = docs.select("doc_id", "source", "lang", F.lit("words").alias("tokenizer"), F.size(F.split(F.trim("text"), "\\s+")).cast("bigint").alias("tokens"))
+    words = docs.select("doc_id", "source", "lang", F.lit("words").alias("tokenizer"), _word_count(F.col("text")).alias("tokens"))
     pieces = subwords.encode(docs, model, keep=("doc_id", "source", "lang")).select("doc_id", "source", "lang", F.lit(os.path.basename(model)).alias("tokenizer"), F.size("ids").cast("bigint").alias("tokens"))
-    ledger.commit(1, words)
-    ledger.commit(2, pieces)
+    counts = written(words.unionByName(pieces))
+    grows, leaves = fold("doc_id", 4) == 0, fold("doc_id", 4) == 1
+    ledger = token_ledger.Ledger(spark, shared_folder(spark, "token_ledger"))
+    ledger.commit(1, counts.withColumns({"tokens": F.when(grows, F.expr("tokens div 2")).otherwise(F.col("tokens")), "lang": F.when(~grows, F.col("lang"))}))
+    for _ in range(2):  # as after a failure: the second commit replaces the first
+        ledger.commit(2, counts.where(grows | leaves).withColumn("tokens", F.when(grows, F.col("tokens"))))
+    ledger.commit(3, counts.where(leaves))
     return ledger.totals()

@@ -7,7 +7,7 @@ from math import log10
 import numpy as np
 import pytest
 
-from likewise.llm import class_ngrams, decontaminate, fingerprint, near_duplicates, quality, subwords, token_ledger, toxicity, url_filter, warc
+from likewise.llm import class_ngrams, corpus, decontaminate, fingerprint, near_duplicates, quality, subwords, token_ledger, toxicity, url_filter, warc
 from likewise.llm.components import components
 from likewise.llm.texts import score_texts
 
@@ -98,6 +98,21 @@ def test_ledger_takes_back_revised_and_deleted_counts_once(spark, tmp_path):
     assert [tuple(r) for r in ledger.totals().collect()] == [("t", "en", "v1", 1, 12)]
 
 
+def test_token_totals_take_changes_back_and_count_texts_without_words(spark, tmp_path, monkeypatch):
+    texts = [*ODD, "\n starts late", *(prose(n) for n in range(1, 30))]
+    rows = [(i, t, "st"[i % 2], None if i % 5 == 0 else "en") for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus, "shared_folder", lambda spark, name: str(tmp_path / name))
+    got = {(r.source, r.lang): (r.docs, r.tokens) for r in corpus.token_totals(spark, str(tmp_path)).where("tokenizer = 'words'").collect()}
+    expected = {}
+    for _, text, *key in rows:
+        docs, words = expected.get(tuple(key), (0, 0))
+        expected[tuple(key)] = docs + 1, words + len((text or "").split())
+    assert got == expected
+    signed = spark.read.parquet(str(tmp_path / "token_ledger" / "rows"))
+    assert signed.where("docs < 0").select("tokenizer").distinct().count() == 2
+
+
 def test_class_bigrams_beat_single_words_on_held_out_texts(docs_of):
     from likewise.llm.texts import fold
 
