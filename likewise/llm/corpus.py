@@ -12,6 +12,8 @@ from likewise.llm.texts import fold, score_texts, written
 from likewise.sources.tables import read_table, shared_folder
 
 FOLDS = 5
+#: Bytes of an archive record's block at most: small records, so longer pages span several.
+ARCHIVE_SEGMENT = 4 << 10
 #: Hosts (with their subdomains) and beginnings of paths, and what to do with their pages.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
@@ -93,7 +95,7 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """Write the pages as web archives, read them back, and report each record."""
     pages = read_table(spark, base, "pages")
     folder = shared_folder(spark, "archives")
-    warc.write(pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")), folder)
+    warc.write(pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")), folder, segment=ARCHIVE_SEGMENT)
     return warc.read(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )

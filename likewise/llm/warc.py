@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Bytes of a record's block at most, bytes of an HTTP chunk, and records in a file at most.
+#: Bytes of a record's block at most (unless told otherwise), bytes of an HTTP chunk, and records in a file at most.
 SEGMENT, CHUNK, RECORDS = 64 << 10, 16 << 10, 1_000
 RESULT = "page_id bigint, payload binary, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
 
@@ -53,7 +53,7 @@ def _record(kind: str, name: str, fields: dict[str, object], block: bytes) -> by
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block
 
 
-def records(page: int, url: str | None, payload: bytes, first: int) -> Iterator[bytes]:
+def records(page: int, url: str | None, payload: bytes, first: int, segment: int = SEGMENT) -> Iterator[bytes]:
     """The records of one page; ``first`` is the page that has its payload first."""
     fields = {"WARC-Payload-Digest": f"sha1:{digest(payload)}"}
     if url:
@@ -63,7 +63,7 @@ def records(page: int, url: str | None, payload: bytes, first: int) -> Iterator[
         yield _record("revisit", f"page:{page}", fields | {"WARC-Refers-To": f"<urn:page:{first}>"}, b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(payload))
         return
     block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked(payload)
-    parts = [block[i : i + SEGMENT] for i in range(0, len(block), SEGMENT)]
+    parts = [block[i : i + segment] for i in range(0, len(block), segment)]
     for n, part in enumerate(parts, 1):
         own = {"WARC-Segment-Number": n} if len(parts) > 1 else {}
         if n > 1:
@@ -73,8 +73,8 @@ def records(page: int, url: str | None, payload: bytes, first: int) -> Iterator[
         yield _record("continuation", f"page:{page}:{n}", own, part) if n > 1 else _record("response", f"page:{page}", fields | own, part)
 
 
-def write(pages: DataFrame, folder: str, least: int = 0) -> None:
-    """Write ``page_id, url, payload`` to compressed archives in ``folder``.
+def write(pages: DataFrame, folder: str, least: int = 0, segment: int = SEGMENT) -> None:
+    """Write ``page_id, url, payload`` to compressed archives in ``folder``, in records of ``segment`` bytes at most.
 
     Of pages with equal payloads of ``least`` bytes or more, that with the smallest id holds the payload and the others
     refer to it. Null payloads are empty, rows without an id are left out, and so are other columns.
@@ -88,7 +88,7 @@ def write(pages: DataFrame, folder: str, least: int = 0) -> None:
         for whole in batches:
             for start in range(0, len(whole), 200):
                 rows = zip(*(c.to_pylist() for c in whole.slice(start, 200).columns), strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array([r for row in rows for r in records(*row)], pa.binary())], ["record"])
+                yield pa.RecordBatch.from_arrays([pa.array([r for row in rows for r in records(*row, segment)], pa.binary())], ["record"])
 
     rows = pages.join(copies, "page_id", "left").select("page_id", "url", "payload", F.coalesce("first", "page_id"))
     written = rows.mapInArrow(run, "record binary").select(F.col("record").cast("string"))

@@ -1,5 +1,6 @@
 """Corpus operators on small made-up texts, against plain versions or round trips."""
 
+import gzip
 import random
 from collections import Counter
 from math import log10
@@ -81,6 +82,16 @@ def test_archives_give_pages_back(spark, tmp_path):
     assert got == {1: ("response", None, 200_000, pages[0][2]), 2: ("response", None, 0, b""), 3: ("revisit", 2, 0, None), 4: ("response", None, len(pages[3][2]), pages[3][2]), 5: ("revisit", 1, 200_000, None)}
 
 
+def test_archived_pages_span_several_records(spark, tmp_path, monkeypatch):
+    pages = [(i, f"http://a/{i}", f"{i} " * n) for i, n in enumerate([1, 3_000, 9_000])]
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    monkeypatch.setattr(corpus, "shared_folder", lambda spark, name: str(tmp_path / name))
+    got = {r.page_id: (r.payload_bytes, r.payload_digest) for r in corpus.archived_pages(spark, str(tmp_path)).collect()}
+    assert got == {i: (len(html), warc.digest(html.encode())) for i, _, html in pages}
+    kinds = Counter(f["WARC-Type"] for p in (tmp_path / "archives").glob("*.gz") for f, _ in warc.parse(gzip.decompress(p.read_bytes())))
+    assert kinds == {"response": 3, "continuation": 5}
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow")], "host string, path string, verdict string")
     urls = {"http://A.Example.NET/en/1?q": ("example.net/en/", "allow"), "x://example.net/de": ("net/", "block"), "http://net": (None, "allow"), "http://xnet/": (None, "allow"), "nothing": (None, "allow"), None: (None, "allow")}
