@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from likewise.llm import class_ngrams, decontaminate, fingerprint, near_duplicates, quality, subwords, token_ledger, toxicity, url_filter, warc
+from likewise.llm import class_ngrams, decontaminate, divergence, fingerprint, near_duplicates, quality, simhash, subwords, token_ledger, toxicity, url_filter, warc
 from likewise.llm.texts import fold, score_texts, written
 from likewise.sources.tables import read_table, shared_folder
 
@@ -75,6 +75,16 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def source_differences(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return divergence.audit(read_table(spark, base, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in three bits at most."""
+    return simhash.near_duplicates(read_table(spark, base, "documents"))
+
+
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Which pages to take from the web, by host and path."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
