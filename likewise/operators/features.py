@@ -30,6 +30,7 @@ from likewise.functions.nested import (
     leading_strings,
     parse_json_array,
 )
+from likewise.operators.numbering import number_rows
 from likewise.sources.schemas import FLAT_SCHEMA
 
 def _empty() -> Column:
@@ -168,18 +169,12 @@ def vocabulary(post: DataFrame) -> DataFrame:
 def vocabulary_capped(vocab: DataFrame, max_terms: int = 262144) -> DataFrame:
     """The ``max_terms`` most frequent tokens, numbered from 0.
 
-    Order is term count descending, then token ascending. The top-k runs per
-    partition before one task merges at most ``max_terms`` rows per input
-    partition, so the numbering task holds a bounded set.
+    Order is term count descending, then token ascending. Tokens are numbered by range,
+    so that no task holds more than its share of them, whatever the cap.
     """
-    top = vocab.orderBy(F.col("term_count").desc(), F.col("token").asc()).limit(max_terms)
-    from pyspark.sql import Window
-
-    w = Window.orderBy(F.col("term_count").desc(), F.col("token").asc())
-    return top.select(
-        "token",
-        (F.row_number().over(w) - 1).cast("int").alias("term_index"),
-        "term_count",
+    numbered = number_rows(vocab, F.col("term_count").desc(), F.col("token").asc())
+    return numbered.where(F.col("number") <= max_terms).select(
+        "token", (F.col("number") - 1).cast("int").alias("term_index"), "term_count"
     )
 
 

@@ -12,11 +12,15 @@ first ``2k`` pool items of other titles. Either way the seed receives at most
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from likewise.operators.features import postings
-from likewise.operators.pairs import both_directions, sparse_pairs
+from likewise.operators.features import postings, term_count_map
+from likewise.operators.pairs import both_directions, dot, sparse_pairs
+from likewise.sources.tables import write_once
+
 
 def _by_score():
     return [F.col("score").desc(), F.col("item_id").asc()]
@@ -124,6 +128,51 @@ def top_k_neighbours(items: DataFrame, k: int = 20, hot_items: int = 2048) -> Da
     return pad_with_zeros(top, seeds, items, k).select("seed_id", "rank", "item_id", "title", "score")
 
 
+def bounded_neighbours(items: DataFrame, k: int = 20, any_tie: bool = False, first_read: int = 256, hot_items: int = 2048) -> DataFrame:
+    """Best ``k`` neighbours with a positive score, without scoring every sharing pair: ``seed_id, item_id, title, score``.
+
+    Each seed reads its rarest tokens first, and meets the items that hold them. Its other tokens can add no more
+    than their bound to the score of an item that it hasn't met, so it is done once its ``k``-th score is above that.
+    Otherwise it reads on, about eight times as many items in each round. Common tokens, which cause most pairs, are
+    only read for the few seeds that need them. Equal scores rank by item id; with ``any_tie``, seeds also stop when
+    an unread item could only be as good as the ``k``-th.
+    """
+    base = items.where(F.col("title").isNotNull()).select("item_id", "title", term_count_map(F.col("tokens")).alias("tf"))
+    post = write_once(base.select("item_id", "title", "tf", F.explode("tf").alias("token", "n")))
+    stats = post.groupBy("token").agg(F.count("*").alias("df"), F.max("n").alias("most"))
+    post = write_once(post.join(stats, "token").withColumn("blocks", F.ceil(F.col("df") / hot_items).cast("int")))
+    # A token that very many items hold is split into blocks on both sides, as in pairs.token_join.
+    own = F.pmod(F.xxhash64("item_id"), F.col("blocks")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    right = post.select("token", every.alias("block_a"), own.alias("block_b"), "item_id", "title", "tf")
+
+    terms = F.array_sort(F.collect_list(F.struct("df", "token", (F.col("n") * F.col("most")).alias("bound"), "blocks")))
+    waiting = write_once(post.groupBy("item_id").agg(F.first("title").alias("seed_title"), F.first("tf").alias("seed_tf"), terms.alias("terms")).withColumnRenamed("item_id", "seed_id"))
+    turn, done = 0, []
+    while not waiting.isEmpty():
+        read_so_far = lambda i: F.aggregate(F.slice("terms", 1, i + 1), F.lit(0).cast("bigint"), lambda n, t: n + t["df"])
+        turn += 1
+        readable = F.filter(F.col("terms"), lambda t, i: (i < turn) | (read_so_far(i) <= first_read * 8 ** (turn - 1)))
+        unread = F.aggregate(F.slice("terms", F.size("read") + 1, F.size("terms")), F.lit(0).cast("bigint"), lambda n, t: n + t["bound"])
+        asked = write_once(waiting.withColumn("read", readable).withColumn("unread", unread))
+        order = F.transform("read", lambda t: t["token"])
+        left = asked.select("seed_id", "seed_title", "seed_tf", "unread", order.alias("order"), F.explode("read").alias("t"))
+        left = left.select("*", F.col("t.token").alias("token"), F.col("t.blocks").alias("blocks"))
+        left = left.select("*", F.pmod(F.xxhash64("seed_id"), F.col("blocks")).cast("int").alias("block_a"), every.alias("block_b")).drop("t", "blocks")
+        # Two items meet at each token that they share; only the first of these counts.
+        first = F.element_at(F.filter("order", lambda t: F.map_contains_key("tf", t)), 1)
+        met = left.join(right, ["token", "block_a", "block_b"]).where((F.col("title") != F.col("seed_title")) & (first == F.col("token")))
+        scored = met.select("seed_id", "item_id", "title", dot(F.col("seed_tf"), F.col("tf")).cast("double").alias("score"), "unread")
+        top = write_once(_ranked(scored, k, ["seed_id"]))
+        last = top.where(F.col("rank") == k)
+        sure = F.col("score") >= F.col("unread") if any_tie else F.col("score") > F.col("unread")
+        finished = last.where(sure).select("seed_id").unionByName(asked.where("unread = 0").select("seed_id")).distinct()
+        done.append(top.join(finished, "seed_id", "left_semi").select("seed_id", "item_id", "title", "score"))
+        waiting = write_once(waiting.join(finished, "seed_id", "left_anti"))
+    found = items.select(F.col("item_id").alias("seed_id"), "item_id", "title", F.lit(0.0).alias("score")).limit(0)
+    return reduce(DataFrame.unionByName, done, found)
+
+
 def top_sharing_neighbours(items: DataFrame, k: int = 20, hot_items: int = 2048) -> DataFrame:
     """Best ``k`` neighbours with a positive score, scored exactly.
 

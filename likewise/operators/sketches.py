@@ -9,9 +9,7 @@
   probability ``1 - delta``. The width scales with the mean number of
   distinct tokens per item (a bag-size bound), not with the number of items,
   so the sketch is broadcast safely.
-* Sharing pairs are estimated per item: the union of HyperLogLog sketches of
-  the item sets of its tokens estimates how many items share a token with it;
-  the same union restricted to its own title removes pairs that never form.
+* Sharing pairs are counted exactly for a sample of the items, and scaled up.
 """
 
 from __future__ import annotations
@@ -22,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from likewise.operators.features import postings
+from likewise.operators.pairs import token_join
+from likewise.sources.tables import write_once
 
 
 def approx_distinct(df: DataFrame, col: str, lg_nominal: int = 14) -> DataFrame:
@@ -63,19 +63,19 @@ def count_min_doc_counts(items: DataFrame, eps: float = 0.001, delta: float = 0.
     )
 
 
-def approx_sharing_pairs(items: DataFrame, lg_k: int = 12) -> DataFrame:
-    """Estimated number of pairs with different non-null titles sharing a token."""
-    named = items.where(F.col("title").isNotNull())
-    post = postings(named, "item_id", keep=("title",)).select("item_id", "title", "token")
-    by_token = post.groupBy("token").agg(F.hll_sketch_agg("item_id", lg_k).alias("sk"))
-    by_title_token = post.groupBy("title", "token").agg(F.hll_sketch_agg("item_id", lg_k).alias("sk_t"))
-    reach = (
-        post.join(by_token, "token")
-        .join(by_title_token, ["title", "token"])
-        .groupBy("item_id")
-        .agg(
-            F.hll_sketch_estimate(F.hll_union_agg("sk", True)).alias("u"),
-            F.hll_sketch_estimate(F.hll_union_agg("sk_t", True)).alias("v"),
-        )
-    )
-    return reach.agg((F.coalesce(F.sum(F.col("u") - F.col("v")), F.lit(0)) / 2.0).alias("estimate"))
+def approx_sharing_pairs(items: DataFrame, sample: int = 2048) -> DataFrame:
+    """Estimated number of pairs with different non-null titles that share a token: ``estimate, error``.
+
+    About ``sample`` items, chosen by a hash of their ids, are joined with all others, and their exact numbers of
+    partners stand for those of the rest. ``error`` is twice the estimate's standard error; with ``sample`` items
+    or fewer the count is exact.
+    """
+    named = items.where(F.col("title").isNotNull()).select("item_id", "title", "tokens")
+    total = named.count()
+    share = min(1.0, sample / total) if total else 1.0
+    chosen = named.where(F.pmod(F.xxhash64("item_id", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30))).select("item_id")
+    met = token_join(write_once(postings(named, "item_id", keep=("title",))), "item_id", only=chosen)
+    partners = met.select("l_item_id", "r_item_id").distinct().groupBy(F.col("l_item_id").alias("item_id")).agg(F.count("*").alias("n"))
+    each = chosen.join(partners, "item_id", "left").select(F.coalesce("n", F.lit(0)).alias("n"))
+    spread = F.coalesce(F.stddev("n"), F.lit(0.0)) * F.sqrt(F.lit(1.0 - share)) / F.sqrt(F.greatest(F.count("*"), F.lit(1)))
+    return each.agg((F.coalesce(F.avg("n"), F.lit(0.0)) * total / 2).alias("estimate"), (spread * total).alias("error"))

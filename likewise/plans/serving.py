@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from likewise.operators import baskets as basket_ops
 from likewise.operators import edges as edge_ops
 from likewise.operators import recommend, search
-from likewise.plans.inputs import DEFAULT_SEED_TITLE, DEFAULT_SEEDS, card_catalog, credit_items
+from likewise.operators.catalog import first_per_key
+from likewise.plans.inputs import DEFAULT_SEED_TITLE, DEFAULT_SEEDS, card_catalog, credit_items, flat_items
 from likewise.sources.tables import read_table
 
 
@@ -76,6 +77,15 @@ def token_cards(spark: SparkSession, base: str, k: int = 12) -> DataFrame:
     return _with_cards(recommend.answer_baskets(sets, answers, card_catalog(spark, base)))
 
 
+def token_documents(spark: SparkSession, base: str, k: int = 12) -> DataFrame:
+    """Per generate request, flat documents recommended straight from their token bags."""
+    sets = _generate_sets(spark, base)
+    answers = recommend.recommend_from_tokens(flat_items(spark, base), sets, k, id_col="doc_id")
+    docs = read_table(spark, base, "movie_docs").select(F.col("_id.$oid").alias("doc_id"), "title", "poster")
+    first = first_per_key(docs.where("title is not null"), "title", [F.col("doc_id").asc_nulls_first()])
+    return recommend.answer_baskets(sets, answers, first).select("basket_id", "rank", "doc_id", "title", "poster", "score")
+
+
 def generate_requests(spark: SparkSession, base: str, k: int = 12) -> DataFrame:
     """Generate route: cards ranked the way the service's cursor scan ranks them."""
     sets = _generate_sets(spark, base)
@@ -138,7 +148,25 @@ def search_status(spark: SparkSession, base: str) -> DataFrame:
     return search.classify_requests(reqs).select("query_id", "status", "page_used")
 
 
+def _searches(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "searches").dropDuplicates(["query_id"])
+
+
 def search_requests(spark: SparkSession, base: str) -> DataFrame:
     """A page of matching cards for every logged search request."""
-    reqs = read_table(spark, base, "searches").dropDuplicates(["query_id"])
-    return search.search_requests(card_catalog(spark, base), reqs)
+    return search.search_requests(card_catalog(spark, base), _searches(spark, base))
+
+
+def literal_search_requests(spark: SparkSession, base: str) -> DataFrame:
+    """A page of cards for every logged search request, whose text is taken as it stands."""
+    return search.search_literal_requests(card_catalog(spark, base), _searches(spark, base))
+
+
+def field_search_requests(spark: SparkSession, base: str) -> DataFrame:
+    """A page of documents for every logged search request, found by any of their text fields."""
+    return search.search_field_requests(read_table(spark, base, "movie_docs"), _searches(spark, base))
+
+
+def search_hits(spark: SparkSession, base: str) -> DataFrame:
+    """How often each text was searched for, and how many cards it finds."""
+    return search.hits_report(card_catalog(spark, base), read_table(spark, base, "searches"))

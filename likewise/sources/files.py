@@ -37,6 +37,15 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
 
 
+def read_json_arrays(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Rows of JSON files that each hold one array of objects, over any number of lines.
+
+    A file can't be split, so each is one task; exports should come as many files. Files may lie in subfolders.
+    An empty array gives no rows.
+    """
+    return spark.read.schema(schema).options(multiLine="true", recursiveFileLookup="true", mode="FAILFAST").json(path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header, quoted where needed, replacing ``path``."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

@@ -51,6 +51,19 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{_checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """The folder ``name`` that all runs share, for tables that outlive the run."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or _checkpoint_root(spark)
+    return f"{root.rstrip('/')}/{name}"
+
+
+def write_once(df: DataFrame) -> DataFrame:
+    """The rows as a Parquet table in the shared folder, for results that several steps read."""
+    path = shared_folder(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared checkpoint folder.
 

@@ -71,6 +71,14 @@ def credit_items(base: str) -> list[dict]:
     return out
 
 
+def flat_items(base: str) -> list[dict]:
+    names = lambda d: [x for c in ("genres", "cast", "directors") for x in [y for y in d[c] or [] if y][:5]]
+    return [
+        {"item_id": d["_id"]["$oid"], "title": d["title"], "tokens": [re.sub("[^A-Za-z0-9]", "", x).lower() for x in names(d)]}
+        for d in table(base, "movie_docs")
+    ]
+
+
 def pairs(items: list[dict], dense: bool = False) -> dict[tuple, float]:
     named = [x for x in items if x["title"] is not None]
     counts = {x["item_id"]: Counter(x["tokens"]) for x in named}

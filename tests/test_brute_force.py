@@ -119,7 +119,7 @@ def test_search_across_small_blocks(spark, sf001):
         [(1, "the", 0), (2, "the", 1), (3, "", 0), (4, "", 3), (5, "e", 2), (6, "(", 0), (7, "an", None), (8, "", -1)],
         "query_id long, query string, page int",
     )
-    got = spark_rows(search.search_requests(card_catalog(spark, sf001), reqs, block=7))
+    got = spark_rows(search.search_requests(card_catalog(spark, sf001), reqs))
     want = Counter()
     for qid, q, p in reqs.collect():
         for row in brute.search(cards, q, 0 if p is None else p):
@@ -149,3 +149,63 @@ def test_estimates_within_their_bounds(spark, case):
     row = similarity.approx_sharing_pair_count(spark, base).first()
     assert abs(row.estimate - pairs_true) <= 0.05 * pairs_true
     assert row.dense_pairs == len(brute.pairs(items, dense=True))
+
+
+def recommended(base, items):
+    """Best 12 titles per valid generate request, by their best score with any seed item: ``basket_id, title, score``."""
+    named = [x for x in items if x["title"] is not None]
+    counts = [Counter(x["tokens"]) for x in named]
+    by_title = {}
+    for at, x in enumerate(named):
+        by_title.setdefault(x["title"], []).append(at)
+    known, out = {}, []
+    for r in {r["basket_id"]: r for r in brute.table(base, "baskets") if r["route"] == "generate"}.values():
+        titles = [t for t in r["titles"] or [] if t]
+        if not 1 <= len(titles) <= 3:
+            continue
+        seeds = frozenset(titles)
+        if seeds not in known:
+            own = [at for t in seeds for at in by_title.get(t, ())]
+            best = {}
+            for t, places in by_title.items() if own else ():
+                if t not in seeds:
+                    best[t] = max(sum(n * counts[b].get(w, 0) for w, n in counts[a].items()) for a in own for b in places)
+            known[seeds] = sorted(best.items(), key=lambda x: (-x[1], x[0]))[:12]
+        out.append((r["basket_id"], known[seeds]))
+    return out
+
+
+@pytest.mark.parametrize("data", ["odd"])
+def test_recommendations_from_tokens(spark, request, data):
+    base = request.getfixturevalue(data)
+    cards = {c["title"]: c for c in brute.cards(base)}
+    want = Counter()
+    for basket, best in recommended(base, brute.credit_items(base)):
+        shown = [(t, s) for t, s in best if t in cards]
+        for i, (t, s) in enumerate(shown):
+            want[norm((basket, i + 1, cards[t]["id"], t, cards[t]["poster"], cards[t]["tagline"], float(s)))] += 1
+    got = spark_rows(serving.token_cards(spark, base))
+    assert got == want, diff(got, want)
+
+    docs = brute.table(base, "movie_docs")
+    first = {}
+    for d in sorted(docs, key=lambda d: d["_id"]["$oid"] or ""):
+        first.setdefault(d["title"], d)
+    want = Counter()
+    for basket, best in recommended(base, brute.flat_items(base)):
+        for i, (t, s) in enumerate(best):
+            want[norm((basket, i + 1, first[t]["_id"]["$oid"], t, first[t]["poster"], float(s)))] += 1
+    got = spark_rows(serving.token_documents(spark, base))
+    assert got == want, diff(got, want)
+
+
+def test_capped_vocabulary_and_row_ids(spark, case):
+    base, items = case
+    counts = Counter(t for x in items for t in x["tokens"])
+    ranked = sorted(counts.items(), key=lambda x: (-x[1], x[0]))
+    for cap in (7, 262144):
+        got = {tuple(r) for r in features.capped_vocabulary(spark, base, cap).collect()}
+        assert got == {(t, i, n) for i, (t, n) in enumerate(ranked[:cap])}
+    ids = features.document_row_ids(spark, base)
+    first = [r.row_id for r in ids.orderBy("_id").collect()]
+    assert len(set(first)) == len(brute.table(base, "movie_docs")) and first == [r.row_id for r in ids.orderBy("_id").collect()]
