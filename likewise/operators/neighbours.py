@@ -12,13 +12,11 @@ first ``2k`` pool items of other titles. Either way the seed receives at most
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from likewise.operators.features import postings, term_count_map
-from likewise.operators.pairs import both_directions, dot, sparse_pairs
+from likewise.operators.features import postings
+from likewise.operators.pairs import both_directions, token_join
 from likewise.sources.tables import write_once
 
 
@@ -120,64 +118,67 @@ def pad_with_zeros(top: DataFrame, seeds: DataFrame, items: DataFrame, k: int) -
 
 def top_k_neighbours(items: DataFrame, k: int = 20, hot_items: int = 2048) -> DataFrame:
     """Best ``k`` neighbours of every item: ``seed_id, rank, item_id, title, score``."""
-    scored = both_directions(sparse_pairs(items, hot_items=hot_items))
-    top = _ranked(scored, k, ["seed_id"])
+    top = write_once(top_sharing_neighbours(items, k, hot_items=hot_items))
     seeds = items.where(F.col("title").isNotNull()).select(
         F.col("item_id").alias("seed_id"), F.col("title").alias("seed_title")
     )
-    return pad_with_zeros(top, seeds, items, k).select("seed_id", "rank", "item_id", "title", "score")
+    # Only seeds with fewer neighbours than that are padded.
+    full = top.groupBy("seed_id").count().where(F.col("count") >= k).select("seed_id")
+    padded = pad_with_zeros(top.join(full, "seed_id", "left_anti"), seeds.join(full, "seed_id", "left_anti"), items, k)
+    rows = _ranked(top.join(full, "seed_id", "left_semi"), k, ["seed_id"]).unionByName(padded.select("seed_id", "item_id", "title", "score", "rank"))
+    return rows.select("seed_id", "rank", "item_id", "title", "score")
 
 
-def bounded_neighbours(items: DataFrame, k: int = 20, any_tie: bool = False, first_read: int = 256, hot_items: int = 2048) -> DataFrame:
-    """Best ``k`` neighbours with a positive score, without scoring every sharing pair: ``seed_id, item_id, title, score``.
+def _leading(rows: DataFrame, keys: list[str], order: list[Column], k: int) -> DataFrame:
+    """Per ``keys``, the rows that may be among the first ``k`` once the items of any one title are taken out.
 
-    Each seed reads its rarest tokens first, and meets the items that hold them. Its other tokens can add no more
-    than their bound to the score of an item that it hasn't met, so it is done once its ``k``-th score is above that.
-    Otherwise it reads on, about eight times as many items in each round. Common tokens, which cause most pairs, are
-    only read for the few seeds that need them. Equal scores rank by item id; with ``any_tie``, seeds also stop when
-    an unread item could only be as good as the ``k``-th.
+    These are at most ``2 * k``, and ``k + 1`` if titles differ.
     """
-    base = items.where(F.col("title").isNotNull()).select("item_id", "title", term_count_map(F.col("tokens")).alias("tf"))
-    post = write_once(base.select("item_id", "title", "tf", F.explode("tf").alias("token", "n")))
-    stats = post.groupBy("token").agg(F.count("*").alias("df"), F.max("n").alias("most"))
-    post = write_once(post.join(stats, "token").withColumn("blocks", F.ceil(F.col("df") / hot_items).cast("int")))
-    # A token that very many items hold is split into blocks on both sides, as in pairs.token_join.
-    own = F.pmod(F.xxhash64("item_id"), F.col("blocks")).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    right = post.select("token", every.alias("block_a"), own.alias("block_b"), "item_id", "title", "tf")
-
-    terms = F.array_sort(F.collect_list(F.struct("df", "token", (F.col("n") * F.col("most")).alias("bound"), "blocks")))
-    waiting = write_once(post.groupBy("item_id").agg(F.first("title").alias("seed_title"), F.first("tf").alias("seed_tf"), terms.alias("terms")).withColumnRenamed("item_id", "seed_id"))
-    turn, done = 0, []
-    while not waiting.isEmpty():
-        read_so_far = lambda i: F.aggregate(F.slice("terms", 1, i + 1), F.lit(0).cast("bigint"), lambda n, t: n + t["df"])
-        turn += 1
-        readable = F.filter(F.col("terms"), lambda t, i: (i < turn) | (read_so_far(i) <= first_read * 8 ** (turn - 1)))
-        unread = F.aggregate(F.slice("terms", F.size("read") + 1, F.size("terms")), F.lit(0).cast("bigint"), lambda n, t: n + t["bound"])
-        asked = write_once(waiting.withColumn("read", readable).withColumn("unread", unread))
-        order = F.transform("read", lambda t: t["token"])
-        left = asked.select("seed_id", "seed_title", "seed_tf", "unread", order.alias("order"), F.explode("read").alias("t"))
-        left = left.select("*", F.col("t.token").alias("token"), F.col("t.blocks").alias("blocks"))
-        left = left.select("*", F.pmod(F.xxhash64("seed_id"), F.col("blocks")).cast("int").alias("block_a"), every.alias("block_b")).drop("t", "blocks")
-        # Two items meet at each token that they share; only the first of these counts.
-        first = F.element_at(F.filter("order", lambda t: F.map_contains_key("tf", t)), 1)
-        met = left.join(right, ["token", "block_a", "block_b"]).where((F.col("title") != F.col("seed_title")) & (first == F.col("token")))
-        scored = met.select("seed_id", "item_id", "title", dot(F.col("seed_tf"), F.col("tf")).cast("double").alias("score"), "unread")
-        top = write_once(_ranked(scored, k, ["seed_id"]))
-        last = top.where(F.col("rank") == k)
-        sure = F.col("score") >= F.col("unread") if any_tie else F.col("score") > F.col("unread")
-        finished = last.where(sure).select("seed_id").unionByName(asked.where("unread = 0").select("seed_id")).distinct()
-        done.append(top.join(finished, "seed_id", "left_semi").select("seed_id", "item_id", "title", "score"))
-        waiting = write_once(waiting.join(finished, "seed_id", "left_anti"))
-    found = items.select(F.col("item_id").alias("seed_id"), "item_id", "title", F.lit(0.0).alias("score")).limit(0)
-    return reduce(DataFrame.unionByName, done, found)
-
-
-def top_sharing_neighbours(items: DataFrame, k: int = 20, hot_items: int = 2048) -> DataFrame:
-    """Best ``k`` neighbours with a positive score, scored exactly.
-
-    Only pairs that share a token are ever formed; ties at the cut-off are
-    broken by item id.
+    per_title = Window.partitionBy(*keys, "title").orderBy(*order)
+    rows = rows.withColumn("_same", F.row_number().over(per_title)).where(F.col("_same") <= k)
+    rows = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("_place") <= 2 * k)
+    before = Window.partitionBy(*keys).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    others = F.col("_place") - 1 - F.coalesce(F.max("_same").over(before), F.lit(0))
+    return rows.withColumn("_others", others).where(F.col("_others") < k).drop("_same", "_place", "_others")
+
+
+def top_sharing_neighbours(items: DataFrame, k: int = 20, common: float = 0.01, hot_items: int = 2048) -> DataFrame:
+    """Best ``k`` neighbours with a positive score, equal scores by id: ``seed_id, item_id, title, score``.
+
+    Most pairs of items share nothing but common tokens (such as a genre), those that more than the share ``common``
+    of all items hold. What these add to a score depends only on the common tokens that both items have, and items
+    with the same ones form a class. So only pairs that share a rarer token are scored one by one. Beyond them,
+    classes are compared with each other, and each seed gets the first few items of the classes closest to its own.
+    The result is that of scoring every pair.
     """
-    scored = both_directions(sparse_pairs(items, hot_items=hot_items))
-    return _ranked(scored, k, ["seed_id"]).select("seed_id", "item_id", "score")
+    post = write_once(postings(items.where(F.col("title").isNotNull()), "item_id", keep=("title",)))
+    least = max(50, int(common * post.select("item_id").distinct().count()))
+    # At most the mean number of tokens over ``common``, however many items there are.
+    frequent = F.broadcast(write_once(post.groupBy("token").count().where(F.col("count") > least).select("token")))
+
+    signed = post.join(frequent, "token", "left_semi").groupBy("item_id", "title").agg(F.array_sort(F.collect_list(F.struct("token", "tf"))).alias("signature"))
+    signed = write_once(signed)
+    classes = write_once(signed.select("signature").distinct().withColumn("class", F.monotonically_increasing_id()))
+    members = write_once(signed.join(classes, "signature").select("item_id", "title", "class"))
+    a, b = (classes.select(F.col("class").alias(end), F.inline("signature").alias("token", f"{end}_tf")) for end in "ab")
+    alike = write_once(a.join(b, "token").groupBy("a", "b").agg(F.sum(F.col("a_tf") * F.col("b_tf")).alias("common_score")))
+
+    pool = _leading(members, ["class"], [F.col("item_id").asc()], k)
+    nearest = alike.join(pool, F.col("b") == F.col("class")).select("a", "item_id", "title", F.col("common_score").cast("double").alias("score"))
+    nearest = write_once(_leading(nearest, ["a"], _by_score(), k))
+    seeds = members.select(F.col("item_id").alias("seed_id"), F.col("title").alias("seed_title"), F.col("class").alias("a"))
+    by_class = seeds.join(nearest, "a").where(F.col("title") != F.col("seed_title")).select("seed_id", "item_id", "title", "score")
+
+    rare = post.join(frequent, "token", "left_anti").join(members.select("item_id", "class"), "item_id", "left")
+    met = token_join(rare, "item_id", ("class",), hot_items)
+    keys = [f"{side}_{c}" for side in "lr" for c in ("item_id", "title", "class")]
+    summed = met.groupBy(*keys).agg(F.sum(F.col("l_tf") * F.col("r_tf")).alias("dot"))
+    summed = summed.join(alike, (F.col("l_class") == F.col("a")) & (F.col("r_class") == F.col("b")), "left")
+    scored = both_directions(
+        summed.select(
+            *(F.col(f"{side}_{c}").alias(f"{c}_{end}") for side, end in ("li", "rj") for c in ("item_id", "title")),
+            (F.col("dot") + F.coalesce("common_score", F.lit(0))).cast("double").alias("score"),
+        )
+    )
+    best = _ranked(scored, k, ["seed_id"]).select("seed_id", "item_id", "title", "score").unionByName(by_class)
+    return _ranked(best.groupBy("seed_id", "item_id", "title").agg(F.max("score").alias("score")), k, ["seed_id"]).drop("rank")

@@ -65,8 +65,15 @@ def all_neighbours(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
 
 
 def sharing_neighbours(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
-    """About the ``k`` best neighbours per movie, from sharing pairs only."""
-    return neighbours.top_sharing_neighbours(credit_items(spark, base), k)
+    """The ``k`` best neighbours of each movie with a positive score, without scoring every pair."""
+    return neighbours.top_sharing_neighbours(credit_items(spark, base), k).select("seed_id", "item_id", "score")
+
+
+def document_neighbours(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The ``k`` nearest neighbours of every flat document, equal scores by id, a null id first."""
+    items = flat_items(spark, base).select(F.struct("doc_id").alias("item_id"), "title", "tokens")  # never null as a whole
+    found = neighbours.top_k_neighbours(items, k)
+    return found.select(F.col("seed_id.doc_id").alias("seed_id"), "rank", F.col("item_id.doc_id").alias("doc_id"), "title", "score")
 
 
 def credits_similarity(spark: SparkSession, base: str, title: str = DEFAULT_SEED_TITLE, k: int = 20) -> DataFrame:
@@ -91,7 +98,7 @@ def document_pair_count(spark: SparkSession, base: str) -> DataFrame:
 def approx_sharing_pair_count(spark: SparkSession, base: str) -> DataFrame:
     """Estimated sharing pairs and the exact number of pairable pairs."""
     items = credit_items(spark, base)
-    est = sketches.approx_sharing_pairs(items).withColumn("_one", F.lit(1))
+    est = sketches.approx_sharing_pairs(items).select("estimate", F.lit(1).alias("_one"))
     dense = pairs.pairable_pair_count(items).withColumn("_one", F.lit(1))
     return est.join(dense, "_one").select("estimate", F.col("pair_count").alias("dense_pairs"))
 

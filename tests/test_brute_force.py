@@ -209,3 +209,32 @@ def test_capped_vocabulary_and_row_ids(spark, case):
     ids = features.document_row_ids(spark, base)
     first = [r.row_id for r in ids.orderBy("_id").collect()]
     assert len(set(first)) == len(brute.table(base, "movie_docs")) and first == [r.row_id for r in ids.orderBy("_id").collect()]
+
+
+def test_document_neighbours(spark, case):
+    base, _ = case
+    docs = [x for x in brute.flat_items(base) if x["title"] is not None]
+    counts = [Counter(x["tokens"]) for x in docs]
+    want = Counter()
+    for a, x in enumerate(docs):
+        scores = [(-sum(n * counts[b].get(t, 0) for t, n in counts[a].items()), y["item_id"] or "", y["title"]) for b, y in enumerate(docs) if y["title"] != x["title"]]
+        for i, (score, oid, title) in enumerate(sorted(scores)[:20]):
+            want[norm((x["item_id"], i + 1, oid or None, title, -float(score)))] += 1
+    got = spark_rows(similarity.document_neighbours(spark, base))
+    assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("k", [1, 3])
+def test_neighbours_by_classes_with_shared_titles(spark, k):
+    """Made-up items: few titles and common tokens, so that classes and titles overlap in every way."""
+    import random
+
+    rng = random.Random(k)
+    rows = [(i, rng.choice(["a", "a", "a", "b", "c", f"t{i}"]), rng.choices("uvwxyz", [9, 8, 7, 1, 1, 1], k=rng.randint(0, 4))) for i in range(260)]
+    items = spark.createDataFrame(rows, "item_id int, title string, tokens array<string>")
+    want = set()
+    for i, title, tokens in rows:
+        own = Counter(tokens)
+        found = sorted((-sum(own[t] for t in other), j, name) for j, name, other in rows if name != title)
+        want |= {(i, j, name, -float(s)) for s, j, name in found[:k] if s}
+    assert {tuple(r) for r in nb.top_sharing_neighbours(items, k).collect()} == want
