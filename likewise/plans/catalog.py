@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likewise.operators import catalog
+from likewise.plans.publishing import serving_store
 from likewise.sources.tables import read_table, shared_folder
 from likewise.sources import files
 
@@ -43,8 +44,8 @@ def distinct_titles(spark: SparkSession, base: str) -> DataFrame:
 def enrichment(spark: SparkSession, base: str) -> DataFrame:
     """Reconcile both catalogs, publish the enriched catalog and its title list.
 
-    Writes the duplicate profile, the enriched catalog (Parquet) and the
-    title list (text) under the shared folder; returns the published table.
+    The catalog replaces the published table ``catalog``, which serving jobs read; the duplicate
+    profile and the title list (text) go to the shared folder. Returns the published table.
     """
     movies = read_table(spark, base, "movies")
     docs = read_table(spark, base, "movie_docs")
@@ -52,9 +53,9 @@ def enrichment(spark: SparkSession, base: str) -> DataFrame:
         catalog.duplicate_profile(docs, "title", "movie_docs", catalog.dedupe_docs_by_title)
     )
     profile.write.mode("overwrite").parquet(shared_folder(spark, "duplicate_profile"))
-    out = shared_folder(spark, "enriched_catalog")
-    catalog.enrich(movies, docs).write.mode("overwrite").parquet(out)
-    published = spark.read.parquet(out)
+    store = serving_store(spark)
+    store.publish({"catalog": catalog.enrich(movies, docs)})
+    published = store.read("catalog")
     files.write_lines(published.select("title"), shared_folder(spark, "catalog_titles"))
     return published
 

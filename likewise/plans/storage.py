@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from likewise.sources import files
 from likewise.sources.schemas import EDGES_SCHEMA, MOVIE_DOCS_SCHEMA, MOVIES_SCHEMA
 from likewise.sources.tables import read_table, shared_folder
 
+log = logging.getLogger(__name__)
+
 
 def documents_json_dump(spark: SparkSession, base: str) -> DataFrame:
     """Dump the flat documents to JSON lines and read them back."""
@@ -40,10 +44,18 @@ def edges_truncated(spark: SparkSession, base: str) -> DataFrame:
     return files.truncate(spark, table, EDGES_SCHEMA)
 
 
+def load_edges(spark: SparkSession, base: str, table: str, exports: tuple[str, ...] = ("cosine_edges", "edge_refresh")) -> list[int]:
+    """Append pair exports to the Parquet table at ``table``, and return its row count after each."""
+    totals = []
+    for name in exports:
+        totals.append(files.append(read_table(spark, base, name), table))
+        log.info("pair table has %d rows after loading %s", totals[-1], name)
+    return totals
+
+
 def edges_bulk_loaded(spark: SparkSession, base: str) -> DataFrame:
-    """Append both pair exports to an empty serving table; report counts per load."""
+    """Append both pair exports to an empty serving table."""
     table = shared_folder(spark, "pair_table")
     files.truncate(spark, table, EDGES_SCHEMA)
-    counts = [files.append(read_table(spark, base, name), table) for name in ("cosine_edges", "edge_refresh")]
-    spark.sparkContext.setJobDescription(f"pair table rows after each load: {counts}")
+    load_edges(spark, base, table)
     return files.read_loaded(spark, table, EDGES_SCHEMA)

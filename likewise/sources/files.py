@@ -55,8 +55,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Quoted CSV with a header and cells spanning lines, with a declared schema.
 
     An unquoted empty field reads as null and a quoted one as ``''``. Files
-    with multi-line cells cannot be split, so each file is one task; convert
-    large inputs to Parquet once.
+    with multi-line cells cannot be split, so each file is one task; large
+    exports should come as many files, each with the header, in any subfolders.
     """
     return (
         spark.read.schema(schema)
@@ -65,6 +65,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("emptyValue", "")
         .option("multiLine", "true")
         .option("enforceSchema", "false")
+        .option("recursiveFileLookup", "true")
         .csv(path)
     )
 

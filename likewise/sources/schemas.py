@@ -29,6 +29,9 @@ MOVIES_SCHEMA = T.StructType(
     ]
 )
 
+# The reconciled catalog: a movie with its poster.
+ENRICHED_SCHEMA = T.StructType([*MOVIES_SCHEMA.fields, T.StructField("poster", T.StringType())])
+
 CREDITS_SCHEMA = T.StructType(
     [
         T.StructField("movie_id", T.LongType()),

@@ -34,3 +34,20 @@ def test_json_cells_are_parsed_strictly(spark):
     }
     rows = spark.createDataFrame([(c,) for c in cells], "cell string").select("cell", parse_json_array("cell", NAMED_SCHEMA).alias("x")).collect()
     assert {r.cell: None if r.x is None else [tuple(e) for e in r.x] for r in rows} == cells
+
+
+def test_each_load_reports_the_total(spark, odd, tmp_path):
+    from likewise.plans import storage
+    from tests import brute
+
+    sizes = [len(brute.table(odd, name)) for name in ("cosine_edges", "edge_refresh")]
+    assert storage.load_edges(spark, odd, str(tmp_path / "pairs")) == [sizes[0], sum(sizes)]
+
+
+def test_enrichment_replaces_the_published_catalog(spark, odd, sf001):
+    from likewise.plans import catalog
+    from likewise.plans.publishing import serving_store
+
+    for base in (odd, sf001):
+        found = catalog.enrichment(spark, base).count()
+        assert serving_store(spark).count("catalog") == found
