@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from likewise.llm.texts import share, slices, utf8
+from likewise.llm.texts import share, slices, utf8, written
 
 #: Texts of each kind that a lexicon is learned from at most (about), and entries it has at most.
 SAMPLE, ENTRIES = 10_000, 4_000
@@ -177,7 +177,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Lexicon:
     labels = labels.select("doc_id", F.col("toxic").cast("bigint")).where("doc_id is not null and toxic is not null").distinct()
     counts = dict(labels.groupBy("toxic").count().collect())
     picked = labels.where(F.when(F.col("toxic") == 1, share(counts.get(1, 0), sample, "doc_id")).otherwise(share(counts.get(0, 0), sample, "doc_id")))
-    rows = docs.select("doc_id", "text").join(picked, "doc_id").select("text", "toxic")
+    # The choice is bounded by the sample, whatever the corpus; its texts are read from there once and kept for all passes.
+    rows = written(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic"))
     n = dict(rows.groupBy("toxic").count().collect())
     if not n.get(1) or not n.get(0):
         return Lexicon({})
