@@ -70,7 +70,7 @@ def edited_and_next(docs: DataFrame) -> DataFrame:
 
     The next document is that with the next smaller ``doc_id``; after the last comes the first. Gives ``doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``. Null reads as empty, rows without an id
-    are left out, and other columns too.
+    are left out, and other columns too. Rows that repeat an id each count, in descending order of their texts.
     """
     docs = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # Ranges of ids of about equal size; only the ends of ranges have to meet other ranges.
@@ -83,9 +83,9 @@ def edited_and_next(docs: DataFrame) -> DataFrame:
     follows = heads.select(F.lead("range").over(before).alias("range"), "doc_id")
     last = heads.agg(F.min("range").alias("range"), F.max("doc_id").alias("doc_id"))
     follows = follows.where("range is not null").unionByName(last)
-    heads = follows.join(docs.drop("range"), "doc_id").select("range", F.col("text").alias("head"), bins(F.col("text")).alias("head_bins"))
+    heads = follows.join(docs.drop("range"), "doc_id").groupBy("range").agg(F.max("text").alias("head")).withColumn("head_bins", bins(F.col("head")))
 
-    down = Window.partitionBy("range").orderBy(F.desc("doc_id"))
+    down = Window.partitionBy("range").orderBy(F.desc("doc_id"), F.desc("text"))
     paired = placed.select("*", F.lead("text").over(down).alias("next"), F.lead("bins").over(down).alias("next_bins"), F.lead("doc_id").over(down).isNull().alias("end"))
     half = F.floor(F.length("text") / 2).cast("int")
     beginning = F.when(F.col("end"), F.col("head")).otherwise(F.col("next"))

@@ -77,9 +77,13 @@ def write(pages: DataFrame, folder: str, least: int = 0, segment: int = SEGMENT)
     """Write ``page_id, url, payload`` to compressed archives in ``folder``, in records of ``segment`` bytes at most.
 
     Of pages with equal payloads of ``least`` bytes or more, that with the smallest id holds the payload and the others
-    refer to it. Null payloads are empty, rows without an id are left out, and so are other columns.
+    refer to it. Rows that repeat an id are one page, with the least of their payloads. Null payloads are empty, rows without an id are left out, and so are other columns.
     """
     pages = pages.where("page_id is not null").select("page_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload"))
+    repeated = pages.groupBy("page_id").count().where("count > 1").select("page_id")
+    if not repeated.isEmpty():
+        one = pages.join(repeated, "page_id", "left_semi").groupBy("page_id").agg(F.min(F.struct("payload", "url")).alias("least"))
+        pages = pages.join(repeated, "page_id", "left_anti").unionByName(one.select("page_id", "least.url", "least.payload"))
     own = pages.select("page_id", F.sha1("payload").alias("sha"), F.length("payload").alias("n")).where(F.col("n") >= least)
     first = own.groupBy("sha").agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     copies = own.join(first, "sha").where("page_id != first").select("page_id", "first").distinct()
