@@ -34,6 +34,8 @@ COLLISIONS = 2.0**-MANTISSA
 #: How far an estimate may fall short of the similarity asked for: over five standard deviations.
 MARGIN = 0.2
 EMPTY = -1
+#: How often buckets with several components are given another centre before the rest is joined.
+MORE_CENTRES = 2
 
 
 def shingles(text: bytes, width: int) -> np.ndarray:
@@ -133,6 +135,20 @@ def _rest(sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where((100 + percent) * most >= percent * (F.col("a_n") + F.col("b_n"))).select("a", "b")
 
 
+def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs that sizes and registers don't rule out."""
+    near = estimate(F.col("a_registers"), F.col("b_registers")) >= percent / 100 - MARGIN
+    return _both(pairs, classes, "n", "registers").where(_near_sizes(percent) & near).select("a", "b")
+
+
+def _between_components(placed: DataFrame, turn: int) -> DataFrame:
+    """In each bucket, a member of the largest component with one of each other component, drawn anew each ``turn``."""
+    drawn = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("o"), "id"))["id"]
+    one = placed.groupBy("bucket", "component").agg(drawn.alias("id"), F.count("*").alias("size"))
+    centre = one.groupBy("bucket").agg(F.max(F.struct("size", "component", "id"))["id"].alias("centre"))
+    return one.join(centre, "bucket").where("id != centre").select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row for each document: ``doc_id, n_shingles, component_id``.
 
@@ -152,13 +168,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     sets = written(_sets(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), width))
     pairs = members.where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
-    likely = _both(pairs, classes, "n", "registers").where(_near_sizes(percent) & (estimate(F.col("a_registers"), F.col("b_registers")) >= percent / 100 - MARGIN))
-    links = written(_confirmed(likely.select("a", "b"), sets, percent))
-    found = components(links)
-
-    placed = members.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
-    unsure = placed.join(mixed, "bucket", "left_semi").select("id", "component").distinct()
+    links, tried = written(_confirmed(_likely(pairs, classes, percent), sets, percent)), 0
+    while True:
+        found = components(links)
+        placed = members.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+        mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+        placed = written(placed.join(mixed, "bucket", "left_semi"))
+        tried += 1
+        if tried > MORE_CENTRES:
+            break
+        more = written(_confirmed(_likely(_between_components(placed, tried), classes, percent), sets, percent))
+        links = links.unionByName(more)
+    unsure = placed.select("id", "component").distinct()
     # Written once, as finding components reads its links more than once.
     rest = written(_confirmed(_rest(sets.join(unsure, "id").select("id", "component", F.size("hashes").alias("n"), "hashes"), percent), sets, percent))
     found = components(links.unionByName(rest))
