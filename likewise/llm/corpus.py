@@ -24,9 +24,9 @@ def _digest(values: Column) -> Column:
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Model:
-    """Learn from the labels outside the held-out fold."""
+    """Learn from the labels outside the held-out fold, and from all texts without labels."""
     seen = labels.where(fold("doc_id", FOLDS) != 0)
-    return quality.train(docs.where(fold("doc_id", FOLDS) != 0), seen.where("quality = 1"), quality.class_prior(seen))
+    return quality.train(docs, seen.where("quality = 1"), quality.class_prior(seen))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Lexicon:

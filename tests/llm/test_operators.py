@@ -167,6 +167,25 @@ def test_classifiers_tell_held_out_texts_apart(spark, docs_of):
     assert got == {i: i % 3 == 0 for i in range(200)} | {200: True, 201: False, 202: False}
 
 
+def test_quality_learns_from_every_text(spark, docs_of):
+    own = random.Random(2)
+    clean = lambda: " ".join(own.choices(WORDS, k=60))
+    texts = [*(clean() for _ in range(300)), *("buy " * own.randrange(30, 90) for _ in range(100)), None, ""]
+    docs = docs_of(texts)
+    rows = quality._table(docs)
+    x = quality.features([(t or "").encode() for t in texts])
+    assert quality._sums(rows, lambda x: x.sum(0)) == pytest.approx(x.sum(0), rel=1e-5)
+
+    good = spark.createDataFrame([(i,) for i in range(100)], "doc_id bigint")
+    before, after, more = (quality.train(docs, good, 0.75, sample=200, steps=n) for n in (0, 1, 12))
+    # One step follows the slope over every document, not over the 200 or so that the network starts on.
+    z = (x - before.mean) / before.scale
+    slope = quality._slope(before.weights, z[:100], *quality._gradient(before.weights, z, -1), 0.75)
+    for own, expected in zip(after.weights, quality._Adam(before.weights, rate=0.003)(before.weights, slope), strict=True):
+        assert own == pytest.approx(expected, abs=1e-4)
+    assert min(more([t.encode() for t in texts[:300]])) > max(more([t.encode() for t in texts[300:400]]))
+
+
 def test_empty_tables(spark, docs_of, tmp_path):
     none = docs_of([None]).where("false")
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
