@@ -171,8 +171,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links, tried = written(_confirmed(_likely(pairs, classes, percent), sets, percent)), 0
     while True:
         found = components(links)
-        placed = members.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-        mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+        placed = members.join(found, "id", "left").select("bucket", "centre", "id", F.coalesce("component", "id").alias("component"))
+        # All have been compared with their centre, so a bucket is done if the others are one component.
+        mixed = placed.where("id != centre").groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
         placed = written(placed.join(mixed, "bucket", "left_semi"))
         tried += 1
         if tried > MORE_CENTRES:
