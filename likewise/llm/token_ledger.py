@@ -37,9 +37,11 @@ class Ledger:
         commit it and all later ones again, in order.
         """
         given = counts.where("doc_id is not null").groupBy("doc_id", "tokenizer").agg(F.max(F.struct("tokens", "source", "lang")).alias("new"))
-        held = self._read("rows", ROWS).where(F.col("batch") < batch).groupBy("doc_id", *KEYS).agg(F.sum("tokens").alias("tokens"), F.sum("docs").alias("docs")).where("docs != 0")
         named = given.select(F.col("doc_id").alias("id"), F.col("tokenizer").alias("by"))
-        back = held.join(named, (F.col("doc_id") == F.col("id")) & F.col("tokenizer").eqNullSafe(F.col("by")), "left_semi")
+        # Only what earlier batches say about the documents named is summed.
+        earlier = self._read("rows", ROWS).where(F.col("batch") < batch)
+        earlier = earlier.join(named, (F.col("doc_id") == F.col("id")) & F.col("tokenizer").eqNullSafe(F.col("by")), "left_semi")
+        back = earlier.groupBy("doc_id", *KEYS).agg(F.sum("tokens").alias("tokens"), F.sum("docs").alias("docs")).where("docs != 0")
         signed = given.where("new.tokens is not null").select("doc_id", "new.source", "new.lang", "tokenizer", "new.tokens", F.lit(1).cast("bigint").alias("docs")).unionByName(
             back.select("doc_id", *KEYS, (-F.col("tokens")).alias("tokens"), (-F.col("docs")).alias("docs"))
         )
