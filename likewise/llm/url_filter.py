@@ -52,10 +52,11 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFra
     """
     rules = rules.where("host is not null and path is not null").groupBy(F.concat("host", "path").alias("rule"), F.length("path").alias("length")).agg(F.min("verdict").alias("verdict"))
     blocks = int(min(MOST_BLOCKS, max(1, rules.count() * BLOCKS_A_RULE)))
-    # One row holds the whole filter, as a map of its blocks that have bits, and the lengths of the rules' paths.
     filled = rules.groupBy(_block(F.col("rule"), blocks).alias("block")).agg(F.bit_or(_bits(F.col("rule"))).alias("bits"))
-    sparse = filled.agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("m"))
-    table = sparse.select(F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda i: F.coalesce(F.try_element_at("m", i), F.lit(0).cast("bigint")))).scalar()
+    # One row holds the whole filter: all blocks in order.
+    every = pages.sparkSession.range(blocks).select(F.col("id").cast("int").alias("block")).join(filled, "block", "left")
+    entries = every.agg(F.sort_array(F.collect_list(F.struct("block", F.coalesce("bits", F.lit(0).cast("bigint")).alias("bits")))).alias("e"))
+    table = entries.select(F.col("e.bits")).scalar()
     lengths = F.lit(sorted(r.length for r in rules.select("length").distinct().collect())).cast("array<int>")
 
     urls = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))

@@ -100,6 +100,13 @@ def test_longest_url_rule_wins(spark):
     assert len(got) == 2 * len(urls) and all((r.rule, r.verdict) == list(urls.values())[r.page_id] for r in got)
 
 
+def test_many_url_rules(spark):
+    rules = spark.range(100_000).selectExpr("concat('h', id, '.test') host", "'/' path", "'block' verdict")
+    pages = spark.createDataFrame([(1, "http://a.h99999.test/x"), (2, "http://h100000.test/"), (3, None)], "page_id long, url string")
+    found = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge(pages, rules).collect()}
+    assert found == {1: ("h99999.test/", "block"), 2: (None, "allow"), 3: (None, "allow")}
+
+
 def test_ledger_takes_back_revised_and_deleted_counts_once(spark, tmp_path):
     ledger = token_ledger.Ledger(spark, str(tmp_path / "ledger"))
     rows = lambda *x: spark.createDataFrame(list(x), "doc_id bigint, source string, lang string, tokenizer string, tokens bigint")
