@@ -13,3 +13,7 @@ def assert_pairs_stay(df):
 
 def test_sharing_pairs_are_not_shuffled(spark, odd):
     assert_pairs_stay(similarity.sharing_pairs(spark, odd))
+
+
+def test_cosine_pairs_are_not_shuffled(spark, odd):
+    assert_pairs_stay(similarity.cosine_pairs(spark, odd))
