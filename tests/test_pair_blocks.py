@@ -17,3 +17,7 @@ def test_sharing_pairs_are_not_shuffled(spark, odd):
 
 def test_cosine_pairs_are_not_shuffled(spark, odd):
     assert_pairs_stay(similarity.cosine_pairs(spark, odd))
+
+
+def test_strong_pairs_are_not_shuffled(spark, odd):
+    assert_pairs_stay(similarity.strong_pairs(spark, odd))
