@@ -21,3 +21,7 @@ def test_cosine_pairs_are_not_shuffled(spark, odd):
 
 def test_strong_pairs_are_not_shuffled(spark, odd):
     assert_pairs_stay(similarity.strong_pairs(spark, odd))
+
+
+def test_document_pairs_are_not_shuffled(spark, odd):
+    assert_pairs_stay(similarity.document_pairs(spark, odd))
