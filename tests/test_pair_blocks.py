@@ -25,3 +25,7 @@ def test_strong_pairs_are_not_shuffled(spark, odd):
 
 def test_document_pairs_are_not_shuffled(spark, odd):
     assert_pairs_stay(similarity.document_pairs(spark, odd))
+
+
+def test_all_pairs_are_not_joined(spark, odd):
+    assert_pairs_stay(similarity.all_pairs(spark, odd))
