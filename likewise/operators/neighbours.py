@@ -12,11 +12,11 @@ first ``2k`` pool items of other titles. Either way the seed receives at most
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from likewise.operators.blocks import best_matches, merged_bags
 from likewise.operators.features import postings
-from likewise.operators.pairs import both_directions, token_join
 from likewise.sources.tables import write_once
 
 
@@ -116,9 +116,9 @@ def pad_with_zeros(top: DataFrame, seeds: DataFrame, items: DataFrame, k: int) -
     return _ranked(best, k, ["seed_id"])
 
 
-def top_k_neighbours(items: DataFrame, k: int = 20, hot_items: int = 2048) -> DataFrame:
+def top_k_neighbours(items: DataFrame, k: int = 20) -> DataFrame:
     """Best ``k`` neighbours of every item: ``seed_id, rank, item_id, title, score``."""
-    top = write_once(top_sharing_neighbours(items, k, hot_items=hot_items))
+    top = write_once(top_sharing_neighbours(items, k))
     seeds = items.where(F.col("title").isNotNull()).select(
         F.col("item_id").alias("seed_id"), F.col("title").alias("seed_title")
     )
@@ -129,56 +129,12 @@ def top_k_neighbours(items: DataFrame, k: int = 20, hot_items: int = 2048) -> Da
     return rows.select("seed_id", "rank", "item_id", "title", "score")
 
 
-def _leading(rows: DataFrame, keys: list[str], order: list[Column], k: int) -> DataFrame:
-    """Per ``keys``, the rows that may be among the first ``k`` once the items of any one title are taken out.
-
-    These are at most ``2 * k``, and ``k + 1`` if titles differ.
-    """
-    per_title = Window.partitionBy(*keys, "title").orderBy(*order)
-    rows = rows.withColumn("_same", F.row_number().over(per_title)).where(F.col("_same") <= k)
-    rows = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("_place") <= 2 * k)
-    before = Window.partitionBy(*keys).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
-    others = F.col("_place") - 1 - F.coalesce(F.max("_same").over(before), F.lit(0))
-    return rows.withColumn("_others", others).where(F.col("_others") < k).drop("_same", "_place", "_others")
-
-
-def top_sharing_neighbours(items: DataFrame, k: int = 20, common: float = 0.01, hot_items: int = 2048) -> DataFrame:
+def top_sharing_neighbours(items: DataFrame, k: int = 20) -> DataFrame:
     """Best ``k`` neighbours with a positive score, equal scores by id: ``seed_id, item_id, title, score``.
 
-    Most pairs of items share nothing but common tokens (such as a genre), those that more than the share ``common``
-    of all items hold. What these add to a score depends only on the common tokens that both items have, and items
-    with the same ones form a class. So only pairs that share a rarer token are scored one by one. Beyond them,
-    classes are compared with each other, and each seed gets the first few items of the classes closest to its own.
-    The result is that of scoring every pair.
+    Each block of items gives a seed its best ``k`` there, so all that is ranked afterwards is a few short lists.
     """
-    post = write_once(postings(items.where(F.col("title").isNotNull()), "item_id", keep=("title",)))
-    least = max(50, int(common * post.select("item_id").distinct().count()))
-    # At most the mean number of tokens over ``common``, however many items there are.
-    frequent = F.broadcast(write_once(post.groupBy("token").count().where(F.col("count") > least).select("token")))
-
-    signed = post.join(frequent, "token", "left_semi").groupBy("item_id", "title").agg(F.array_sort(F.collect_list(F.struct("token", "tf"))).alias("signature"))
-    signed = write_once(signed)
-    classes = write_once(signed.select("signature").distinct().withColumn("class", F.monotonically_increasing_id()))
-    members = write_once(signed.join(classes, "signature").select("item_id", "title", "class"))
-    a, b = (classes.select(F.col("class").alias(end), F.inline("signature").alias("token", f"{end}_tf")) for end in "ab")
-    alike = write_once(a.join(b, "token").groupBy("a", "b").agg(F.sum(F.col("a_tf") * F.col("b_tf")).alias("common_score")))
-
-    pool = _leading(members, ["class"], [F.col("item_id").asc()], k)
-    nearest = alike.join(pool, F.col("b") == F.col("class")).select("a", "item_id", "title", F.col("common_score").cast("double").alias("score"))
-    nearest = write_once(_leading(nearest, ["a"], _by_score(), k))
-    seeds = members.select(F.col("item_id").alias("seed_id"), F.col("title").alias("seed_title"), F.col("class").alias("a"))
-    by_class = seeds.join(nearest, "a").where(F.col("title") != F.col("seed_title")).select("seed_id", "item_id", "title", "score")
-
-    rare = post.join(frequent, "token", "left_anti").join(members.select("item_id", "class"), "item_id", "left")
-    met = token_join(rare, "item_id", ("class",), hot_items)
-    keys = [f"{side}_{c}" for side in "lr" for c in ("item_id", "title", "class")]
-    summed = met.groupBy(*keys).agg(F.sum(F.col("l_tf") * F.col("r_tf")).alias("dot"))
-    summed = summed.join(alike, (F.col("l_class") == F.col("a")) & (F.col("r_class") == F.col("b")), "left")
-    scored = both_directions(
-        summed.select(
-            *(F.col(f"{side}_{c}").alias(f"{c}_{end}") for side, end in ("li", "rj") for c in ("item_id", "title")),
-            (F.col("dot") + F.coalesce("common_score", F.lit(0))).cast("double").alias("score"),
-        )
-    )
-    best = _ranked(scored, k, ["seed_id"]).select("seed_id", "item_id", "title", "score").unionByName(by_class)
-    return _ranked(best.groupBy("seed_id", "item_id", "title").agg(F.max("score").alias("score")), k, ["seed_id"]).drop("rank")
+    bags = merged_bags(items, "item_id")
+    # Dealt by seed once, for both steps.
+    found = best_matches(bags, bags, k).repartition("seed_id")
+    return _ranked(found.groupBy("seed_id", "item_id", "title").agg(F.max("score").alias("score")), k, ["seed_id"]).drop("rank")

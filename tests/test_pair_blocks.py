@@ -29,3 +29,12 @@ def test_document_pairs_are_not_shuffled(spark, odd):
 
 def test_all_pairs_are_not_joined(spark, odd):
     assert_pairs_stay(similarity.all_pairs(spark, odd))
+
+
+def assert_only_best_leave(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "Join" not in plan, plan
+
+
+def test_neighbours_need_no_join(spark, odd):
+    assert_only_best_leave(similarity.sharing_neighbours(spark, odd))
