@@ -1,7 +1,6 @@
 """Pairs leave the task that scores them as results only: nothing moves or joins them afterwards."""
 
-import pytest
-
+from likewise.operators.blocks import best_matches
 from likewise.plans import similarity
 
 
@@ -38,3 +37,14 @@ def assert_only_best_leave(df):
 
 def test_neighbours_need_no_join(spark, odd):
     assert_only_best_leave(similarity.sharing_neighbours(spark, odd))
+
+
+def test_neighbours_across_blocks(spark):
+    """Made-up items whose neighbours lie in several blocks, with equal scores, shared titles and a missing id."""
+    rows = [((f"{i:02d}" if i else None,), f"t{i % 7}", ["a"] * (i % 3) + ["b"]) for i in range(40)]
+    items = spark.createDataFrame(rows, "item_id struct<id: string>, title string, tokens array<string>")
+    found = best_matches(items, items, 3, block_items=6).collect()
+    for own, title, tokens in rows:
+        scores = [(-(tokens.count("a") * other.count("a") + 1), i[0] or "", name) for i, name, other in rows if name != title]
+        got = sorted((-r.score, r.item_id.id or "", r.title) for r in found if r.seed_id.id == own[0])
+        assert got[:3] == sorted(scores)[:3]
