@@ -1,7 +1,11 @@
 """Pairs leave the task that scores them as results only: nothing moves or joins them afterwards."""
 
+from pyspark.sql import functions as F
+
 from likewise.operators.blocks import best_matches
+from likewise.operators.neighbours import top_sharing_neighbours
 from likewise.plans import similarity
+from likewise.plans.inputs import flat_items
 
 
 def assert_pairs_stay(df):
@@ -48,3 +52,8 @@ def test_neighbours_across_blocks(spark):
         scores = [(-(tokens.count("a") * other.count("a") + 1), i[0] or "", name) for i, name, other in rows if name != title]
         got = sorted((-r.score, r.item_id.id or "", r.title) for r in found if r.seed_id.id == own[0])
         assert got[:3] == sorted(scores)[:3]
+
+
+def test_document_neighbours_need_no_join(spark, odd):
+    items = flat_items(spark, odd).select(F.struct("doc_id").alias("item_id"), "title", "tokens")
+    assert_only_best_leave(top_sharing_neighbours(items))
