@@ -57,3 +57,8 @@ def test_neighbours_across_blocks(spark):
 def test_document_neighbours_need_no_join(spark, odd):
     items = flat_items(spark, odd).select(F.struct("doc_id").alias("item_id"), "title", "tokens")
     assert_only_best_leave(top_sharing_neighbours(items))
+
+
+def test_exported_pairs_are_compressed(spark, odd):
+    files = similarity.export_pair_table(spark, odd).inputFiles()
+    assert files and all(f.endswith(".json.gz") for f in files)
