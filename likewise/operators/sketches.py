@@ -19,8 +19,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from likewise.operators.blocks import match_counts
 from likewise.operators.features import postings
-from likewise.operators.pairs import token_join
 from likewise.sources.tables import write_once
 
 
@@ -66,16 +66,14 @@ def count_min_doc_counts(items: DataFrame, eps: float = 0.001, delta: float = 0.
 def approx_sharing_pairs(items: DataFrame, sample: int = 2048) -> DataFrame:
     """Estimated number of pairs with different non-null titles that share a token: ``estimate, error``.
 
-    About ``sample`` items, chosen by a hash of their ids, are joined with all others, and their exact numbers of
+    About ``sample`` items, chosen by a hash of their ids, are scored against all others, and their exact numbers of
     partners stand for those of the rest. ``error`` is twice the estimate's standard error; with ``sample`` items
     or fewer the count is exact.
     """
-    named = items.where(F.col("title").isNotNull()).select("item_id", "title", "tokens")
+    named = write_once(items.where(F.col("title").isNotNull()).select("item_id", "title", "tokens"))
     total = named.count()
     share = min(1.0, sample / total) if total else 1.0
-    chosen = named.where(F.pmod(F.xxhash64("item_id", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30))).select("item_id")
-    met = token_join(write_once(postings(named, "item_id", keep=("title",))), "item_id", only=chosen)
-    partners = met.select("l_item_id", "r_item_id").distinct().groupBy(F.col("l_item_id").alias("item_id")).agg(F.count("*").alias("n"))
-    each = chosen.join(partners, "item_id", "left").select(F.coalesce("n", F.lit(0)).alias("n"))
+    chosen = named.where(F.pmod(F.xxhash64("item_id", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
+    each = match_counts(chosen, named)
     spread = F.coalesce(F.stddev("n"), F.lit(0.0)) * F.sqrt(F.lit(1.0 - share)) / F.sqrt(F.greatest(F.count("*"), F.lit(1)))
     return each.agg((F.coalesce(F.avg("n"), F.lit(0.0)) * total / 2).alias("estimate"), (spread * total).alias("error"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from likewise.operators.blocks import best_matches
+from likewise.operators.blocks import best_matches, match_counts
 from likewise.operators.neighbours import top_sharing_neighbours
 from likewise.plans import similarity
 from likewise.plans.inputs import flat_items
@@ -62,3 +62,16 @@ def test_document_neighbours_need_no_join(spark, odd):
 def test_exported_pairs_are_compressed(spark, odd):
     files = similarity.export_pair_table(spark, odd).inputFiles()
     assert files and all(f.endswith(".json.gz") for f in files)
+
+
+def test_sharing_pairs_are_counted_in_blocks(spark, odd):
+    plan = similarity.approx_sharing_pair_count(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "r_item_id" not in plan, plan
+
+
+def test_match_counts_across_blocks(spark):
+    """Made-up items with shared titles, of which some have no tokens."""
+    rows = [(i, f"t{i % 5}", ["a", "b", "b"][: i % 3]) for i in range(20)]
+    items = spark.createDataFrame(rows, "item_id long, title string, tokens array<string>")
+    got = {r.seed_id: r.n for r in match_counts(items.where("item_id < 9"), items, block_items=6).collect()}
+    assert got == {i: sum(t != title and bool(set(x) & set(tokens)) for _, t, x in rows) for i, title, tokens in rows[:9]}
