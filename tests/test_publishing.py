@@ -8,7 +8,7 @@ import pytest
 from likewise.plans import publishing
 from likewise.plans.inputs import enriched_catalog
 from likewise.sources.files import read_json_arrays
-from likewise.sources.published import TableStore
+from likewise.sources.published import TableStore, _matched
 from tests import brute
 from tests.compare import diff, norm, spark_rows
 
@@ -143,3 +143,10 @@ def test_audit_of_stored_pairs(spark, request, data):
         want[norm((i, j, len(scores), sum(s not in current for s in scores), sorted(current)))] += 1
     got = spark_rows(publishing.pair_table_audit(spark, base))
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_changes_are_not_broadcast(spark, how):
+    df = _matched(stored(spark, [("a", None, 1.0), ("b", "c", 2.0)]), stored(spark, [("a", None, 3.0)]), KEYS, how)
+    assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(df) == ([("a", None, 1.0)] if how == "left_semi" else [("b", "c", 2.0)])
