@@ -2,9 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from likewise.operators.blocks import best_matches, match_counts
+from likewise.operators.blocks import best_matches, match_counts, scores_of_titles
 from likewise.operators.neighbours import top_sharing_neighbours
-from likewise.plans import similarity
+from likewise.plans import publishing, similarity
 from likewise.plans.inputs import flat_items
 
 
@@ -75,3 +75,19 @@ def test_match_counts_across_blocks(spark):
     items = spark.createDataFrame(rows, "item_id long, title string, tokens array<string>")
     got = {r.seed_id: r.n for r in match_counts(items.where("item_id < 9"), items, block_items=6).collect()}
     assert got == {i: sum(t != title and bool(set(x) & set(tokens)) for _, t, x in rows) for i, title, tokens in rows[:9]}
+
+
+def test_scores_of_titles_across_blocks(spark):
+    """Made-up items: titles with several items, without tokens, and without items."""
+    rows = [(f"t{i % 8}", ["a"] * (i % 3) + ["b"] * (i % 2)) for i in range(30)]
+    items = spark.createDataFrame(rows, "title string, tokens array<string>")
+    asked = [(f"t{i}", f"t{j}") for i in range(9) for j in range(0, 9, 2) if i != j]
+    got = {(r.title_i, r.title_j): r.scores for r in scores_of_titles(spark.createDataFrame(asked, "title_i string, title_j string"), items, block_items=5).collect()}
+    score = lambda x, y: float(sum(x.count(t) * y.count(t) for t in "ab"))
+    want = {(i, j): sorted({score(x, y) for a, x in rows if a == i for b, y in rows if b == j}) for i, j in asked}
+    assert got == {pair: scores for pair, scores in want.items() if scores}
+
+
+def test_audit_joins_no_token_bags(spark, odd):
+    plan = publishing.pair_table_audit(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "tf_i" not in plan, plan
