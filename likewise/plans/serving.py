@@ -14,7 +14,7 @@ from likewise.operators import edges as edge_ops
 from likewise.operators import recommend, search
 from likewise.operators.catalog import first_per_key
 from likewise.plans.inputs import DEFAULT_SEED_TITLE, DEFAULT_SEEDS, card_catalog, credit_items, flat_items
-from likewise.sources.tables import read_table
+from likewise.sources.tables import read_table, write_once
 
 
 def _requests(spark: SparkSession, base: str) -> DataFrame:
@@ -23,7 +23,7 @@ def _requests(spark: SparkSession, base: str) -> DataFrame:
 
 def _generate_sets(spark: SparkSession, base: str) -> DataFrame:
     reqs = _requests(spark, base).where(F.col("route") == "generate")
-    return recommend.generate_seed_sets(reqs)
+    return write_once(recommend.generate_seed_sets(reqs))
 
 
 def basket_status(spark: SparkSession, base: str) -> DataFrame:
