@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from likewise.operators.blocks import best_matches, match_counts, scores_of_titles
 from likewise.operators.neighbours import top_sharing_neighbours
+from likewise.operators.pairs import dense_pairs
 from likewise.plans import publishing, similarity
 from likewise.plans.inputs import flat_items
 
@@ -34,6 +35,15 @@ def test_all_pairs_are_not_joined(spark, odd):
     assert_pairs_stay(similarity.all_pairs(spark, odd))
 
 
+def test_pairs_of_a_title_lie_together(spark):
+    """Made-up items in no order of title; written tables of pairs are small only if titles come in runs."""
+    rows = [(i, f"t{i * 17 % 30:02d}", ["a"]) for i in range(30)]
+    found = dense_pairs(spark.createDataFrame(rows, "item_id bigint, title string, tokens array<string>"), n_blocks=3).collect()
+    firsts = [r.title_i for r in found]
+    assert len(found) == 435 and all(r.title_i < r.title_j for r in found)
+    assert 1 + sum(a != b for a, b in zip(firsts, firsts[1:])) <= 30 * 3
+
+
 def assert_only_best_leave(df):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "FlatMapGroupsInArrow" in plan and "Join" not in plan, plan
